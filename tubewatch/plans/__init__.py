@@ -1 +1 @@
-"""plans."""
+"""Jobs of ``(spark, base)``: each reads the tables under folder ``base``."""

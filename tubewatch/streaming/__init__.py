@@ -1 +1 @@
-"""streaming."""
+"""Structured Streaming jobs: ingest, publish, refresh and stateful totals."""
