@@ -7,6 +7,7 @@ been reduced to the values that need it.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
@@ -14,6 +15,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tubewatch.functions.shipping import ship_by_value
+
+ship_by_value(sys.modules[__name__])
+
 
 def fold_text(value: str, trim: bool = False) -> str:
     """NFC-normalize then lower-case with full Unicode rules (optionally trim)."""
