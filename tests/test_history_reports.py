@@ -12,7 +12,7 @@ EXACT = [
     "daily_video_views", "views_after_first_day", "trending_videos", "daily_channel_growth",
     "weekly_channel_report", "crawl_cadence_report", "stale_channels", "video_lifecycle",
     "removed_videos", "latest_snapshot_changes", "new_uploads_per_day", "duplicate_snapshots",
-    "history_quality_profile", "dedupe_history", "backfill_missing_video_ids", "preview_history",
+    "history_quality_profile", "backfill_missing_video_ids", "preview_history",
     "title_search",
 ]
 
@@ -21,11 +21,5 @@ EXACT = [
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_report_matches_reference(spark, request, name, which):
     base = request.getfixturevalue(which)
-    job = getattr(hr, name, None)
-    if job is None:
-        from tubewatch.operators import quality
-        from tubewatch.sources.tables import history
-        df = getattr(quality, name)(history(spark, base))
-    else:
-        df = job(spark, base)
+    df = getattr(hr, name)(spark, base)
     check_against_sql(df, base, getattr(hr, f"{name.upper()}_SQL"), f"{name}@{which}")

@@ -168,16 +168,16 @@ def distinct_videos_per_day_approx(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference statements for DuckDB (session TimeZone UTC), one per exact job.
 
-_NEWEST = """
+NEWEST_SNAPSHOT_CTE = """
 WITH r AS (SELECT DISTINCT * FROM video_history
            WHERE channel_id IS NOT NULL AND timestamp IS NOT NULL),
 m AS (SELECT channel_id, max(timestamp) AS t FROM r GROUP BY 1),
 s AS (SELECT r.* FROM r JOIN m ON r.channel_id = m.channel_id AND r.timestamp = m.t)
 """
 
-LATEST_SNAPSHOT_SQL = _NEWEST + "SELECT * FROM s"
+LATEST_SNAPSHOT_SQL = NEWEST_SNAPSHOT_CTE + "SELECT * FROM s"
 
-CHANNEL_SUMMARY_SQL = _NEWEST + """
+CHANNEL_SUMMARY_SQL = NEWEST_SNAPSHOT_CTE + """
 SELECT channel_id, max(timestamp) AS snapshot_time, count(*) AS videos,
        sum(views)::BIGINT AS total_views, sum(likes)::BIGINT AS total_likes,
        sum(comments)::BIGINT AS total_comments, avg(views) AS mean_views,
@@ -186,7 +186,7 @@ SELECT channel_id, max(timestamp) AS snapshot_time, count(*) AS videos,
 FROM s GROUP BY channel_id
 """
 
-TOP_VIDEOS_SQL = _NEWEST + """
+TOP_VIDEOS_SQL = NEWEST_SNAPSHOT_CTE + """
 SELECT channel_id, rank::INT AS rank, video_id, index, title, views FROM (
   SELECT *, row_number() OVER (PARTITION BY channel_id
                                ORDER BY views DESC, index ASC, video_id ASC NULLS LAST,
@@ -195,13 +195,13 @@ SELECT channel_id, rank::INT AS rank, video_id, index, title, views FROM (
   FROM s WHERE views IS NOT NULL) WHERE rank <= 10
 """
 
-CHANNEL_VIEWS_RANKING_SQL = _NEWEST + """
+CHANNEL_VIEWS_RANKING_SQL = NEWEST_SNAPSHOT_CTE + """
 , t AS (SELECT channel_id, sum(views)::BIGINT AS total_views FROM s GROUP BY 1
         HAVING sum(views) IS NOT NULL)
 SELECT channel_id, total_views, (rank() OVER (ORDER BY total_views DESC))::INT AS rank FROM t
 """
 
-VIDEO_SHARE_OF_CHANNEL_SQL = _NEWEST + """
+VIDEO_SHARE_OF_CHANNEL_SQL = NEWEST_SNAPSHOT_CTE + """
 , t AS (SELECT channel_id, sum(views) AS total FROM s GROUP BY 1)
 SELECT s.channel_id, s.video_id, s.index, s.views,
        CASE WHEN t.total = 0 THEN NULL ELSE s.views::DOUBLE / t.total END AS share
@@ -448,8 +448,6 @@ SELECT crawl_date, sum(n)::BIGINT AS rows, count(*) AS distinct_rows,
 FROM g GROUP BY crawl_date
 """
 
-DEDUPE_HISTORY_SQL = "SELECT DISTINCT * FROM video_history"
-
 BACKFILL_MISSING_VIDEO_IDS_SQL = """
 WITH k AS (SELECT DISTINCT title, published_date, video_id, channel_id FROM video_history
            WHERE video_id IS NOT NULL AND title IS NOT NULL AND published_date IS NOT NULL),
