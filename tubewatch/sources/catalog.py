@@ -46,3 +46,26 @@ def table_location(spark: SparkSession, name: str) -> str | None:
         return None
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").where("col_name = 'Location'").collect()
     return rows[0]["data_type"] if rows else None
+
+
+def register_history(spark: SparkSession, database: str, history_path: str, result_path: str) -> None:
+    """Register the history as ``<database>.videos`` and the result as ``<database>.result``."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    register_table(spark, f"{database}.videos", history_path, partitioned=True)
+    register_table(spark, f"{database}.result", result_path)
+
+
+def refresh_history(spark: SparkSession, database: str) -> None:
+    """Pick up partitions and files added since the last refresh."""
+    refresh_table(spark, f"{database}.videos", partitioned=True)
+    refresh_table(spark, f"{database}.result")
+
+
+def table_row_counts(spark: SparkSession, database: str, names: list[str]) -> DataFrame:
+    """(table_name, row_count) read by name for each table of ``database``."""
+    parts = [spark.table(f"{database}.{n}").groupBy().count()
+             .selectExpr(f"'{n}' AS table_name", "count AS row_count") for n in names]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
