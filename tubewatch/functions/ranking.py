@@ -60,6 +60,17 @@ def greater_count_rank(df: DataFrame, value: str, out: str, buckets: int = 256)
     return df.join(ranked_values, value)
 
 
+def spread_thin_input(df: DataFrame) -> DataFrame:
+    """Repartition an input that was scanned into fewer partitions than cores.
+
+    A large, well-partitioned source (many files, many topic partitions) is
+    returned untouched; a single small file is spread so that expensive
+    per-row work (such as parsing) runs on every core.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def struct_max(*cols: str | Column) -> Column:
     """max(struct(...)): the greatest row by the given columns, NULL lowest."""
     return F.max(F.struct(*cols))

@@ -65,10 +65,13 @@ def _epoch_ms_ok(ms: Column) -> Column:
 
 def strict_date(s: Column) -> Column:
     """``yyyy-m(m)-d(d)`` naming a real calendar date, else NULL."""
-    y = F.regexp_extract(s, _ISO_DATE, 1)
-    m = F.lpad(F.regexp_extract(s, _ISO_DATE, 2), 2, "0")
-    d = F.lpad(F.regexp_extract(s, _ISO_DATE, 3), 2, "0")
-    return F.when(s.rlike(_ISO_DATE), F.try_to_date(F.concat_ws("-", y, m, d), "yyyy-MM-dd"))
+    parts = F.split(s, "-")
+    y, m, d = (F.get(parts, i).try_cast("int") for i in range(3))
+    month = F.when(m.between(1, 12), m)
+    # Days in the month, from a first-of-month that is always valid.
+    month_len = F.dayofmonth(F.last_day(F.make_date(y, month, F.lit(1))))
+    real = s.rlike(_ISO_DATE) & month.isNotNull() & (d >= 1) & (d <= month_len)
+    return F.when(real, F.make_date(y, month, d))
 
 
 def digits_to_long(s: Column) -> Column:
@@ -76,6 +79,16 @@ def digits_to_long(s: Column) -> Column:
     return F.when(s.rlike(_DIGITS), s.try_cast("long"))
 
 
+def _parsed_once(df: DataFrame, fields: list[F.Column]) -> DataFrame:
+    """Append the parse result columns, evaluated once per row.
+
+    The struct is produced by a one-row generator: a later filter on its
+    columns cannot be pushed below it, so Catalyst never inlines (and thus
+    re-evaluates) the parsing expressions inside that filter.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*fields))))
+
+
 def parse_strict(df: DataFrame, value: str = "value") -> DataFrame:
     """Parse wire lines strictly: adds the history columns and ``reason``.
 
@@ -84,40 +97,43 @@ def parse_strict(df: DataFrame, value: str = "value") -> DataFrame:
     or empty gives NULL); crawl_date is the UTC date of the timestamp.
     """
     v = F.col(value)
-    f = F.col("_fields")
-    idx = _int_or_null(_field(f, 0))
-    pdate = strict_date(_field(f, 2))
-    counters = [_field(f, i) for i in (3, 4, 5)]
-    parsed_counters = [F.when(c != "", _long_or_null(c)) for c in counters]
-    ts_ms = _long_or_null(_field(f, 6))
+    f = split_fields(v)
+    # Typed candidates, each computed once from the split fields.
+    typed = df.select("*", well_formed(v).alias("_wf"), f.alias("_f"))
+    g = F.col("_f")
+    raw_counters = [_field(g, i) for i in (3, 4, 5)]
+    typed = typed.select(
+        "*", _int_or_null(_field(g, 0)).alias("_idx"), strict_date(_field(g, 2)).alias("_pd"),
+        *[F.when(c != "", _long_or_null(c)).alias(f"_c{i}") for i, c in enumerate(raw_counters)],
+        *[(c != "").alias(f"_e{i}") for i, c in enumerate(raw_counters)],
+        _long_or_null(_field(g, 6)).alias("_ms"))
 
     reason = (F.when(v.isNull() | (v == ""), F.lit("empty line"))
-              .when(~well_formed(v), F.lit("unterminated quote"))
-              .when(F.size(f) < 7, F.lit("fewer than 7 fields"))
-              .when(idx.isNull(), F.lit("bad index"))
-              .when(pdate.isNull(), F.lit("bad published_date")))
-    for name, raw, parsed in zip(("views", "likes", "comments"), counters, parsed_counters):
-        reason = reason.when((raw != "") & parsed.isNull(), F.lit(f"bad {name}"))
-    reason = reason.when(~_epoch_ms_ok(ts_ms), F.lit("bad timestamp"))
-
-    ts = F.timestamp_millis(ts_ms)
+              .when(~F.col("_wf"), F.lit("unterminated quote"))
+              .when(F.size("_f") < 7, F.lit("fewer than 7 fields"))
+              .when(F.col("_idx").isNull(), F.lit("bad index"))
+              .when(F.col("_pd").isNull(), F.lit("bad published_date")))
+    for i, name in enumerate(("views", "likes", "comments")):
+        reason = reason.when(F.col(f"_e{i}") & F.col(f"_c{i}").isNull(), F.lit(f"bad {name}"))
+    reason = reason.when(~_epoch_ms_ok(F.col("_ms")), F.lit("bad timestamp"))
 
     def empty_to_null(c):
         return F.when(c != "", c)
 
-    out = df.withColumn("_fields", split_fields(v)).withColumn("reason", reason)
-    ok = F.col("reason").isNull()
-    return out.select(
-        "*",
-        F.when(ok, idx).alias("index"),
-        F.when(ok, _field(f, 1)).alias("title"),
-        F.when(ok, pdate).alias("published_date"),
-        *[F.when(ok, p).alias(n) for n, p in zip(("views", "likes", "comments"), parsed_counters)],
+    ok = reason.isNull()
+    ts = F.timestamp_millis(F.col("_ms"))
+    out = _parsed_once(typed, [
+        reason.alias("reason"),
+        F.when(ok, F.col("_idx")).alias("index"),
+        F.when(ok, _field(g, 1)).alias("title"),
+        F.when(ok, F.col("_pd")).alias("published_date"),
+        *[F.when(ok, F.col(f"_c{i}")).alias(n) for i, n in enumerate(("views", "likes", "comments"))],
         F.when(ok, ts).alias("timestamp"),
-        F.when(ok, empty_to_null(_field(f, 7))).alias("video_id"),
-        F.when(ok, empty_to_null(_field(f, 8))).alias("channel_id"),
+        F.when(ok, empty_to_null(_field(g, 7))).alias("video_id"),
+        F.when(ok, empty_to_null(_field(g, 8))).alias("channel_id"),
         F.when(ok, tc.utc_date(ts)).alias("crawl_date"),
-    ).drop("_fields")
+    ])
+    return out.drop("_wf", "_f", "_idx", "_pd", "_c0", "_c1", "_c2", "_e0", "_e1", "_e2", "_ms")
 
 
 def accepted_strict(value: Column) -> Column:
@@ -190,8 +206,7 @@ def parse_compat(df: DataFrame, value: str = "value") -> DataFrame:
     zero = F.lit(0)
     ts = F.when(k > 6, F.timestamp_millis(ts_ms))
     out = df.withColumn("_fields", split_fields(v)).withColumn("_stage", stage)
-    return out.select(
-        "*",
+    return _parsed_once(out, [
         F.col("_stage.r").alias("reason"),
         F.when(ok, F.when(k > 0, _field(f, 0).try_cast("int")).otherwise(zero)).alias("index"),
         F.when(ok & (k > 1), _field(f, 1)).alias("title"),
@@ -203,7 +218,7 @@ def parse_compat(df: DataFrame, value: str = "value") -> DataFrame:
         F.lit(None).cast("string").alias("video_id"),
         F.lit(None).cast("string").alias("channel_id"),
         F.when(ok, tc.utc_date(ts)).alias("crawl_date"),
-    ).drop("_fields", "_stage")
+    ]).drop("_fields", "_stage")
 
 
 def csv_field(c: Column) -> Column:

@@ -82,12 +82,14 @@ def playlist_page_chain(spark: SparkSession, base: str) -> DataFrame:
 def build_snapshots(spark: SparkSession, base: str, out: str) -> DataFrame:
     """Rebuild snapshots from responses and land them under ``out``.
 
-    Writes ``out/snapshots`` (CSV per crawl and channel), ``out/quarantine``
+    Writes ``out/rows`` (the snapshot rows, computed once), ``out/snapshots``
+    (CSV per crawl and channel, from those rows), ``out/quarantine``
     (responses whose body is not valid JSON) and ``out/incomplete`` (crawls of
     watched channels whose playlist pages did not chain); returns the rows.
     """
     api, wl = api_responses(spark, base), watchlist(spark, base)
-    snapshots = crawl.crawl_snapshots(api, wl)
+    crawl.crawl_snapshots(api, wl).write.parquet(f"{out}/rows")
+    snapshots = spark.read.parquet(f"{out}/rows")
     rs.bad_bodies(api).write.parquet(f"{out}/quarantine")
     crawl.incomplete_chains(api, wl).write.parquet(f"{out}/incomplete")
     write_snapshot_csv(snapshots, f"{out}/snapshots")
@@ -110,8 +112,15 @@ def snapshot_messages(snapshots: DataFrame) -> DataFrame:
 
 
 def publish_snapshots(spark: SparkSession, base: str, topic: topic_io.Topic) -> DataFrame:
-    """Encode each crawl's snapshots and send them, in index order, as keyless messages."""
-    msgs = snapshot_messages(crawl.crawl_snapshots(api_responses(spark, base), watchlist(spark, base)))
+    """Encode each crawl's snapshots and send them, in index order, as keyless messages.
+
+    The messages are first written to an outbox folder, so what is sent and
+    what is returned are the same rows, computed once.
+    """
+    outbox = f"{run_folder(spark, 'outbox')}/messages"
+    snapshot_messages(crawl.crawl_snapshots(api_responses(spark, base), watchlist(spark, base))) \
+        .write.parquet(outbox)
+    msgs = spark.read.parquet(outbox)
     ordered = msgs.repartition("crawl_id", "channel_id").sortWithinPartitions("crawl_id", "channel_id", "index")
     topic_io.publish(ordered, topic)
     return msgs.select("crawl_id", "index", "value")
