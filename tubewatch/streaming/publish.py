@@ -2,9 +2,10 @@
 
 The folder watcher detects file *versions*, (path, modification time), so a
 file rewritten in place is published again, and files already present at
-start are published too.  Each poll writes the new versions' data lines to
-an outbox table first, then sends them from the outbox; the outbox doubles
-as the record of versions already published.
+start are published too.  Each poll fixes the new versions' data lines with
+a checkpoint, sends them, and only then records them in the outbox table,
+which doubles as the record of versions already published: a poll that dies
+before recording is repeated in full (at-least-once), never lost.
 """
 
 from __future__ import annotations
@@ -42,12 +43,12 @@ def poll_snapshot_folder(spark: SparkSession, folder: str, outbox: str, topic: t
         versions = versions.join(done, ["path", "modified_at"], "left_anti")
     except AnalysisException:
         pass  # no outbox yet: this is the first poll
-    poll = f"{outbox}/poll={uuid.uuid4().hex}"
-    data_lines(versions).write.parquet(poll)
-    sent = spark.read.schema(OUTBOX_SCHEMA).parquet(poll)
-    ordered = sent.repartition("path", "modified_at").sortWithinPartitions("path", "modified_at", "line_no")
+    lines = data_lines(versions).checkpoint()
+    ordered = lines.repartition("path", "modified_at").sortWithinPartitions("path", "modified_at", "line_no")
     topic_io.publish(ordered, topic)
-    return sent
+    poll = f"{outbox}/poll={uuid.uuid4().hex}"
+    lines.write.parquet(poll)
+    return spark.read.schema(OUTBOX_SCHEMA).parquet(poll)
 
 
 def published(spark: SparkSession, outbox: str) -> DataFrame:
