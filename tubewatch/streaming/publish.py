@@ -54,3 +54,23 @@ def poll_snapshot_folder(spark: SparkSession, folder: str, outbox: str, topic: t
 def published(spark: SparkSession, outbox: str) -> DataFrame:
     """Every message the watcher has published so far."""
     return spark.read.schema(OUTBOX_SCHEMA).parquet(outbox)
+
+
+def start_folder_publisher(spark: SparkSession, folder: str, topic: topic_io.Topic, checkpoint: str,
+                           available_now: bool = False, interval: str = "1 second"):
+    """Stream every new file of an immutable landing folder to the topic.
+
+    For landing folders where each crawl writes a new file (never rewriting a
+    path), the streaming file source tracks the files it has seen in its
+    checkpoint; each new file's data lines are sent in line order.  Folders
+    whose files are rewritten in place need :func:`poll_snapshot_folder`.
+    """
+    files = (spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
+             .load(folder)
+             .select(F.col("_metadata.file_path").alias("path"),
+                     F.col("_metadata.file_modification_time").alias("modified_at"),
+                     F.col("value").alias("content")))
+    lines = data_lines(files.withColumn("path", relative_path(F.col("path"), folder)))
+    writer = topic_io.publish_stream(lines, topic, checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start()
