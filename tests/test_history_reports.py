@@ -13,7 +13,7 @@ EXACT = [
     "weekly_channel_report", "crawl_cadence_report", "stale_channels", "video_lifecycle",
     "removed_videos", "latest_snapshot_changes", "new_uploads_per_day", "duplicate_snapshots",
     "history_quality_profile", "backfill_missing_video_ids", "preview_history",
-    "title_search",
+    "title_search", "snapshot_size_changes", "channel_upload_cadence", "engagement_trend",
 ]
 
 

@@ -155,3 +155,65 @@ def new_uploads_per_day(history: DataFrame) -> DataFrame:
         F.max(F.struct("timestamp", (-F.unix_date("published_date")).alias("neg"))).alias("_p"))
     return videos.groupBy("channel_id", F.date_from_unix_date(-F.col("_p.neg")).alias("published_date")) \
         .agg(F.count(F.lit(1)).alias("uploads"))
+
+
+def snapshot_size_changes(history: DataFrame) -> DataFrame:
+    """Per channel and crawl: distinct videos, the change since the previous
+    crawl, and how many videos appeared or disappeared.
+
+    Crawls of a channel are numbered by a window over its distinct crawl
+    times (a small group); appearance and disappearance come from each
+    video's own sequence of crawl numbers, a window per (channel, video).
+    """
+    rows = _full_keys(history)
+    crawls = rows.select("channel_id", "timestamp").distinct()
+    w_crawl = Window.partitionBy("channel_id").orderBy("timestamp")
+    crawls = crawls.withColumn("_seq", F.row_number().over(w_crawl)) \
+        .withColumn("prev_timestamp", F.lag("timestamp").over(w_crawl))
+    seen = rows.select("channel_id", "timestamp", "video_id").distinct().join(
+        crawls.select("channel_id", "timestamp", "_seq"), ["channel_id", "timestamp"])
+    w_video = Window.partitionBy("channel_id", "video_id").orderBy("_seq")
+    seen = seen.withColumn("_prev", F.lag("_seq").over(w_video)) \
+        .withColumn("_next", F.lead("_seq").over(w_video))
+    appeared = seen.where((F.col("_seq") > 1) & (F.col("_prev").isNull() | (F.col("_prev") != F.col("_seq") - 1))) \
+        .groupBy("channel_id", "_seq").agg(F.count(F.lit(1)).alias("added"))
+    gone = seen.where(F.col("_next").isNull() | (F.col("_next") != F.col("_seq") + 1)) \
+        .groupBy("channel_id", (F.col("_seq") + 1).alias("_seq")).agg(F.count(F.lit(1)).alias("removed"))
+    sizes = seen.groupBy("channel_id", "_seq").agg(F.count(F.lit(1)).alias("videos"))
+    out = crawls.join(sizes, ["channel_id", "_seq"]) \
+        .join(appeared, ["channel_id", "_seq"], "left").join(gone, ["channel_id", "_seq"], "left")
+    w = Window.partitionBy("channel_id").orderBy("_seq")
+    zero = F.lit(0).cast("long")
+    first = F.col("_seq") == 1
+    return out.select(
+        "channel_id", "timestamp", "videos", "prev_timestamp",
+        (F.col("videos") - F.lag("videos").over(w)).alias("delta_videos"),
+        F.when(first, F.lit(None).cast("long")).otherwise(F.coalesce("added", zero)).alias("added"),
+        F.when(first, F.lit(None).cast("long")).otherwise(F.coalesce("removed", zero)).alias("removed"))
+
+
+def channel_upload_cadence(history: DataFrame) -> DataFrame:
+    """Per channel: videos, first and last publish date, publishing days and
+    the mean and longest gap in days between consecutive publishing days.
+
+    Each video counts once, under its smallest channel_id, with the publish
+    date of its newest row (the earliest if those rows disagree).  Gaps are
+    taken over distinct publish dates, a group bounded by calendar days.
+    """
+    rows = _full_keys(history).where(F.col("published_date").isNotNull())
+    videos = rows.groupBy("video_id").agg(
+        F.min("channel_id").alias("channel_id"),
+        F.max(F.struct("timestamp", (-F.unix_date("published_date")).alias("neg"))).alias("_p")) \
+        .select("channel_id", F.date_from_unix_date(-F.col("_p.neg")).alias("published_date"))
+    days = videos.groupBy("channel_id", "published_date").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("channel_id").orderBy("published_date")
+    days = days.withColumn("_gap", F.datediff("published_date", F.lag("published_date").over(w)))
+    agg = days.groupBy("channel_id").agg(
+        F.sum("_n").alias("videos"), F.min("published_date").alias("first_published"),
+        F.max("published_date").alias("last_published"), F.count(F.lit(1)).alias("publish_days"),
+        F.max("_gap").alias("max_gap_days"))
+    mean_gap = F.when(F.col("publish_days") > 1,
+                      F.datediff("last_published", "first_published") / (F.col("publish_days") - 1))
+    return agg.select("channel_id", F.col("videos").cast("long").alias("videos"), "first_published",
+                      "last_published", "publish_days", mean_gap.alias("mean_gap_days"),
+                      F.col("max_gap_days").cast("int").alias("max_gap_days"))

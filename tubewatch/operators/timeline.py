@@ -163,3 +163,15 @@ def trending_videos(history: DataFrame, n: int = 20, window_hours: int = 24) ->
     # At most n rows remain, so an unpartitioned window is cheap here.
     return top.select(F.row_number().over(Window.orderBy(F.col("gain").desc(), F.col("video_id").asc()))
                       .cast("int").alias("rank"), "video_id", "views_now", "views_before", "gain")
+
+
+def engagement_trend(history: DataFrame) -> DataFrame:
+    """Per video and crawl: (likes + comments) / views and its change since the
+    previous crawl.  A hidden counter counts as 0; NULL when views is NULL or 0."""
+    pts = counter_points(history)
+    interactions = F.coalesce(F.col("likes"), F.lit(0)) + F.coalesce(F.col("comments"), F.lit(0))
+    rate = F.when(F.col("views").isNull() | (F.col("views") == 0), F.lit(None).cast("double")) \
+        .otherwise(interactions.cast("double") / F.col("views").cast("double"))
+    w = Window.partitionBy("video_id").orderBy("timestamp")
+    out = pts.select("video_id", "timestamp", "views", rate.alias("engagement"))
+    return out.withColumn("delta_engagement", F.col("engagement") - F.lag("engagement").over(w))

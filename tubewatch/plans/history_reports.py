@@ -165,6 +165,21 @@ def distinct_videos_per_day_approx(spark: SparkSession, base: str) -> DataFrame:
     return search.distinct_videos_per_day(history(spark, base))
 
 
+def snapshot_size_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Per channel and crawl: videos, change, and videos added or removed."""
+    return channels.snapshot_size_changes(history(spark, base))
+
+
+def channel_upload_cadence(spark: SparkSession, base: str) -> DataFrame:
+    """Per channel: publishing days and the gaps between them."""
+    return channels.channel_upload_cadence(history(spark, base))
+
+
+def engagement_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Per video and crawl: engagement rate and its change."""
+    return timeline.engagement_trend(history(spark, base))
+
+
 # ---------------------------------------------------------------------------
 # Reference statements for DuckDB (session TimeZone UTC), one per exact job.
 
@@ -478,3 +493,48 @@ c AS (SELECT r.video_id, r.channel_id, r.title, r.timestamp,
 SELECT video_id, channel_id, title, timestamp FROM c
 WHERE q = 1 AND contains(lower(nfc_normalize(title)), lower(nfc_normalize('tập')))
 """
+
+SNAPSHOT_SIZE_CHANGES_SQL = _FULL_KEYS + """
+, c AS (SELECT channel_id, timestamp,
+               row_number() OVER (PARTITION BY channel_id ORDER BY timestamp) AS seq,
+               lag(timestamp) OVER (PARTITION BY channel_id ORDER BY timestamp) AS prev_timestamp
+        FROM (SELECT DISTINCT channel_id, timestamp FROM r)),
+v AS (SELECT DISTINCT r.channel_id, r.video_id, c.seq FROM r JOIN c USING (channel_id, timestamp)),
+n AS (SELECT channel_id, seq, count(*) AS videos FROM v GROUP BY 1, 2),
+a AS (SELECT cur.channel_id, cur.seq, count(*) AS added FROM v cur
+      WHERE cur.seq > 1 AND NOT EXISTS (SELECT 1 FROM v p WHERE p.channel_id = cur.channel_id
+                                        AND p.video_id = cur.video_id AND p.seq = cur.seq - 1)
+      GROUP BY 1, 2),
+d AS (SELECT p.channel_id, p.seq + 1 AS seq, count(*) AS removed FROM v p
+      WHERE NOT EXISTS (SELECT 1 FROM v cur WHERE cur.channel_id = p.channel_id
+                        AND cur.video_id = p.video_id AND cur.seq = p.seq + 1)
+      GROUP BY 1, 2)
+SELECT c.channel_id, c.timestamp, n.videos, c.prev_timestamp,
+       n.videos - lag(n.videos) OVER (PARTITION BY c.channel_id ORDER BY c.seq) AS delta_videos,
+       CASE WHEN c.seq = 1 THEN NULL ELSE coalesce(a.added, 0) END AS added,
+       CASE WHEN c.seq = 1 THEN NULL ELSE coalesce(d.removed, 0) END AS removed
+FROM c JOIN n USING (channel_id, seq) LEFT JOIN a USING (channel_id, seq) LEFT JOIN d USING (channel_id, seq)
+"""
+
+CHANNEL_UPLOAD_CADENCE_SQL = _FULL_KEYS + """
+, q AS (SELECT * FROM r WHERE published_date IS NOT NULL),
+v AS (SELECT video_id, min(channel_id) AS channel_id, max(timestamp) AS t FROM q GROUP BY 1),
+p AS (SELECT v.video_id, v.channel_id, min(q.published_date) AS pd
+      FROM v JOIN q ON q.video_id = v.video_id AND q.timestamp = v.t GROUP BY 1, 2),
+days AS (SELECT channel_id, pd, count(*) AS n FROM p GROUP BY 1, 2),
+g AS (SELECT *, pd - lag(pd) OVER (PARTITION BY channel_id ORDER BY pd) AS gap FROM days)
+SELECT channel_id, sum(n)::BIGINT AS videos, min(pd) AS first_published, max(pd) AS last_published,
+       count(*) AS publish_days,
+       CASE WHEN count(*) > 1 THEN (max(pd) - min(pd))::DOUBLE / (count(*) - 1) END AS mean_gap_days,
+       max(gap)::INT AS max_gap_days
+FROM g GROUP BY 1
+"""
+
+ENGAGEMENT_TREND_SQL = _POINTS + """
+, e AS (SELECT video_id, timestamp, views,
+               CASE WHEN views IS NULL OR views = 0 THEN NULL
+                    ELSE (coalesce(likes, 0) + coalesce(comments, 0))::DOUBLE / views END AS engagement
+        FROM p)
+SELECT *, engagement - lag(engagement) OVER (PARTITION BY video_id ORDER BY timestamp) AS delta_engagement
+FROM e
+"""
