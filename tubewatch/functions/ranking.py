@@ -69,12 +69,3 @@ def spread_thin_input(df: DataFrame) -> DataFrame:
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
-def struct_max(*cols: str | Column) -> Column:
-    """max(struct(...)): the greatest row by the given columns, NULL lowest."""
-    return F.max(F.struct(*cols))
-
-
-def struct_min(*cols: str | Column) -> Column:
-    return F.min(F.struct(*cols))

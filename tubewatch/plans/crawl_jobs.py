@@ -111,18 +111,20 @@ def snapshot_messages(snapshots: DataFrame) -> DataFrame:
     return snapshots.select("crawl_id", "channel_id", "index", value.alias("value"))
 
 
-def publish_snapshots(spark: SparkSession, base: str, topic: topic_io.Topic) -> DataFrame:
+def publish_snapshots(spark: SparkSession, base: str, topic: topic_io.Topic,
+                      topic_partitions: int | None = None) -> DataFrame:
     """Encode each crawl's snapshots and send them, in index order, as keyless messages.
 
     The messages are first written to an outbox folder, so what is sent and
-    what is returned are the same rows, computed once.
+    what is returned are the same rows, computed once.  Given the Kafka
+    topic's partition count, each snapshot goes to a single partition.
     """
     outbox = f"{run_folder(spark, 'outbox')}/messages"
     snapshot_messages(crawl.crawl_snapshots(api_responses(spark, base), watchlist(spark, base))) \
         .write.parquet(outbox)
     msgs = spark.read.parquet(outbox)
     ordered = msgs.repartition("crawl_id", "channel_id").sortWithinPartitions("crawl_id", "channel_id", "index")
-    topic_io.publish(ordered, topic)
+    topic_io.publish(ordered, topic, group_by=["crawl_id", "channel_id"], partitions=topic_partitions)
     return msgs.select("crawl_id", "index", "value")
 
 

@@ -41,13 +41,6 @@ def publish_version(spark: SparkSession, df: DataFrame, name: str, version_path:
     register_table(spark, name, version_path, partitioned=bool(partition_by))
 
 
-def table_location(spark: SparkSession, name: str) -> str | None:
-    if not spark.catalog.tableExists(name):
-        return None
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").where("col_name = 'Location'").collect()
-    return rows[0]["data_type"] if rows else None
-
-
 def register_history(spark: SparkSession, database: str, history_path: str, result_path: str) -> None:
     """Register the history as ``<database>.videos`` and the result as ``<database>.result``."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
