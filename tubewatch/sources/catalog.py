@@ -33,7 +33,14 @@ def refresh_table(spark: SparkSession, name: str, partitioned: bool = False) ->
 
 def publish_version(spark: SparkSession, df: DataFrame, name: str, version_path: str,
                     partition_by: list[str] | None = None) -> None:
-    """Write ``df`` to a new version folder and swap table ``name`` onto it."""
+    """Write ``df`` to a new version folder and swap table ``name`` onto it.
+
+    Partitioned writes are rebalanced on the partition columns first: AQE
+    sizes the write tasks, so a busy day is split over several files and
+    quiet days are not written as one small file per task.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

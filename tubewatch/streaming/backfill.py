@@ -17,5 +17,6 @@ def backfill_from_files(spark: SparkSession, folder: str, paths: IngestPaths, mo
     """
     lines = sf.read_lines(spark, folder).where(~sf.is_header(F.col("value")))
     parsed = parse_lines(lines, mode)
-    history_rows(parsed).write.mode("append").partitionBy("crawl_date").parquet(paths.history)
+    history_rows(parsed).hint("rebalance", "crawl_date") \
+        .write.mode("append").partitionBy("crawl_date").parquet(paths.history)
     rejected_lines(parsed, "path").write.mode("append").partitionBy("reason").parquet(paths.quarantine)
