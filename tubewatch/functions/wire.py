@@ -35,15 +35,21 @@ QUOTE_CHARS = r'[",\r\n]'
 
 
 def split_fields(value: Column) -> Column:
-    """The unquoted fields of a CSV line (only meaningful if the line is valid)."""
+    """The unquoted fields of a CSV line (only meaningful if the line is valid).
+
+    Lines without a double quote, the common case, are split on commas
+    directly; only quoted lines go through the field grammar.
+    """
     raw = F.regexp_extract_all(value, F.lit(FIELD_PATTERN), 1)
-    return F.transform(raw, lambda x: F.when(
+    unquoted = F.transform(raw, lambda x: F.when(
         x.startswith('"'), F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"')))
         .otherwise(x))
+    return F.when(~value.contains('"'), F.split(value, ",", -1)).otherwise(unquoted)
 
 
 def well_formed(value: Column) -> Column:
-    return value.rlike(LINE_PATTERN)
+    """A line without quotes is always well formed; others must match the grammar."""
+    return ~value.contains('"') | value.rlike(LINE_PATTERN)
 
 
 def _field(fields: Column, i: int) -> Column:
@@ -120,10 +126,11 @@ def parse_strict(df: DataFrame, value: str = "value") -> DataFrame:
     def empty_to_null(c):
         return F.when(c != "", c)
 
-    ok = reason.isNull()
+    judged = typed.withColumn("_reason", reason)
+    ok = F.col("_reason").isNull()
     ts = F.timestamp_millis(F.col("_ms"))
-    out = _parsed_once(typed, [
-        reason.alias("reason"),
+    out = _parsed_once(judged, [
+        F.col("_reason").alias("reason"),
         F.when(ok, F.col("_idx")).alias("index"),
         F.when(ok, _field(g, 1)).alias("title"),
         F.when(ok, F.col("_pd")).alias("published_date"),
@@ -133,7 +140,7 @@ def parse_strict(df: DataFrame, value: str = "value") -> DataFrame:
         F.when(ok, empty_to_null(_field(g, 8))).alias("channel_id"),
         F.when(ok, tc.utc_date(ts)).alias("crawl_date"),
     ])
-    return out.drop("_wf", "_f", "_idx", "_pd", "_c0", "_c1", "_c2", "_e0", "_e1", "_e2", "_ms")
+    return out.drop("_wf", "_f", "_idx", "_pd", "_c0", "_c1", "_c2", "_e0", "_e1", "_e2", "_ms", "_reason")
 
 
 def accepted_strict(value: Column) -> Column:
@@ -163,62 +170,65 @@ def parse_compat(df: DataFrame, value: str = "value") -> DataFrame:
     shape or out of range, or a missing field.  Ids stay NULL.
     """
     v = F.col(value)
-    f = F.col("_fields")
-    n = F.size(f)
-
-    def int_ok(c):
-        return _int_or_null(c).isNotNull()
-
+    f = F.col("_f")
     date_s = _field(f, 2)
-    shape = date_s.rlike(_COMPAT_SHAPE)
-    y = F.regexp_extract(date_s, _COMPAT_SHAPE, 1)
-    m = F.regexp_extract(date_s, _COMPAT_SHAPE, 2)
-    d = F.regexp_extract(date_s, _COMPAT_SHAPE, 3)
-    digits = y.rlike(_DIGITS) & m.rlike(_DIGITS) & d.rlike(_DIGITS)
-    month = F.when(m.rlike(_DIGITS), m.try_cast("int"))
-    day = F.when(d.rlike(_DIGITS), d.try_cast("int"))
-    in_range = month.between(1, 12) & day.between(1, 31)
-    ts_ms = _long_or_null(_field(f, 6))
-
-    # (reject reason, first failing field) evaluated in wire order; 7 = none.
-    reject = F.lit(None).cast("string")
-    stage = (F.when(v.isNull() | (v == ""), F.struct(F.lit("empty line").alias("r"), F.lit(0).alias("k")))
-             .when(~well_formed(v), F.struct(F.lit("unterminated quote").alias("r"), F.lit(0).alias("k")))
-             .when(~int_ok(_field(f, 0)), F.struct(reject.alias("r"), F.lit(0).alias("k")))
-             .when(n < 2, F.struct(F.lit("missing title").alias("r"), F.lit(0).alias("k")))
-             .when(n < 3, F.struct(F.lit("missing published_date").alias("r"), F.lit(0).alias("k")))
-             .when(~shape, F.struct(F.lit("bad published_date shape").alias("r"), F.lit(0).alias("k")))
-             .when(~digits, F.struct(reject.alias("r"), F.lit(2).alias("k")))
-             .when(~in_range, F.struct(F.lit("month or day out of range").alias("r"), F.lit(0).alias("k"))))
+    parts = F.split(date_s, "-", 3)
+    # Typed candidates, each computed once.
+    typed = df.select("*", well_formed(v).alias("_wf"), split_fields(v).alias("_f")).select(
+        "*", F.size(f).alias("_n"), date_s.rlike(_COMPAT_SHAPE).alias("_shape"),
+        *[_int_or_null(_field(f, i)).alias(f"_i{i}") for i in (0, 3, 4, 5)],
+        _long_or_null(_field(f, 6)).alias("_ms"),
+        *[F.when(F.get(parts, i).rlike(_DIGITS), F.get(parts, i).try_cast("int")).alias(n)
+          for i, n in enumerate(("_y", "_m", "_d"))])
+    n = F.col("_n")
+    digits = F.col("_y").isNotNull() & F.col("_m").isNotNull() & F.col("_d").isNotNull()
+    in_range = F.col("_m").between(1, 12) & F.col("_d").between(1, 31)
+
+    def reject(reason):
+        return F.struct(F.lit(reason).alias("r"), F.lit(0).alias("k"))
+
+    def fail_at(k):
+        return F.struct(F.lit(None).cast("string").alias("r"), F.lit(k).alias("k"))
+
+    # (reject reason, first failing field) in wire order; 7 = no failure.
+    stage = (F.when(v.isNull() | (v == ""), reject("empty line"))
+             .when(~F.col("_wf"), reject("unterminated quote"))
+             .when(F.col("_i0").isNull(), fail_at(0))
+             .when(n < 2, reject("missing title"))
+             .when(n < 3, reject("missing published_date"))
+             .when(~F.col("_shape"), reject("bad published_date shape"))
+             .when(~digits, fail_at(2))
+             .when(~in_range, reject("month or day out of range")))
     for i, name in ((3, "views"), (4, "likes"), (5, "comments")):
-        stage = (stage.when(n < i + 1, F.struct(F.lit(f"missing {name}").alias("r"), F.lit(0).alias("k")))
-                 .when(~int_ok(_field(f, i)), F.struct(reject.alias("r"), F.lit(i).alias("k"))))
-    stage = (stage.when(n < 7, F.struct(F.lit("missing timestamp").alias("r"), F.lit(0).alias("k")))
-             .when(~_epoch_ms_ok(ts_ms), F.struct(reject.alias("r"), F.lit(6).alias("k")))
-             .otherwise(F.struct(reject.alias("r"), F.lit(7).alias("k"))))
+        stage = stage.when(n < i + 1, reject(f"missing {name}")).when(F.col(f"_i{i}").isNull(), fail_at(i))
+    stage = (stage.when(n < 7, reject("missing timestamp"))
+             .when(~_epoch_ms_ok(F.col("_ms")), fail_at(6))
+             .otherwise(fail_at(7)))
+    staged = typed.withColumn("_stage", stage)
 
     k = F.col("_stage.k")
     ok = F.col("_stage.r").isNull()
     # Guarded inputs: make_date sees NULL rather than an invalid month.
-    first_of_month = F.make_date(F.when(y.rlike(_DIGITS), y.try_cast("int")),
-                                 F.when(month.between(1, 12), month), F.lit(1))
-    rolled = F.date_add(first_of_month, day - 1)
+    first_of_month = F.make_date(F.col("_y"), F.when(F.col("_m").between(1, 12), F.col("_m")), F.lit(1))
+    rolled = F.date_add(first_of_month, F.col("_d") - 1)
     zero = F.lit(0)
-    ts = F.when(k > 6, F.timestamp_millis(ts_ms))
-    out = df.withColumn("_fields", split_fields(v)).withColumn("_stage", stage)
-    return _parsed_once(out, [
+    ts = F.when(k > 6, F.timestamp_millis(F.col("_ms")))
+
+    def number(i):
+        return F.when(ok, F.when(k > i, F.col(f"_i{i}")).otherwise(zero))
+
+    out = _parsed_once(staged, [
         F.col("_stage.r").alias("reason"),
-        F.when(ok, F.when(k > 0, _field(f, 0).try_cast("int")).otherwise(zero)).alias("index"),
+        number(0).alias("index"),
         F.when(ok & (k > 1), _field(f, 1)).alias("title"),
         F.when(ok & (k > 2), rolled).alias("published_date"),
-        F.when(ok, F.when(k > 3, _field(f, 3).try_cast("int")).otherwise(zero)).cast("long").alias("views"),
-        F.when(ok, F.when(k > 4, _field(f, 4).try_cast("int")).otherwise(zero)).cast("long").alias("likes"),
-        F.when(ok, F.when(k > 5, _field(f, 5).try_cast("int")).otherwise(zero)).cast("long").alias("comments"),
+        *[number(i).cast("long").alias(name) for i, name in ((3, "views"), (4, "likes"), (5, "comments"))],
         F.when(ok, ts).alias("timestamp"),
         F.lit(None).cast("string").alias("video_id"),
         F.lit(None).cast("string").alias("channel_id"),
         F.when(ok, tc.utc_date(ts)).alias("crawl_date"),
-    ]).drop("_fields", "_stage")
+    ])
+    return out.drop("_wf", "_f", "_n", "_shape", "_i0", "_i3", "_i4", "_i5", "_ms", "_y", "_m", "_d", "_stage")
 
 
 def csv_field(c: Column) -> Column:
