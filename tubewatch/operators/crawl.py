@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from tubewatch.functions import timecols as tc
 from tubewatch.functions.ranking import broadcast_if_small
+from tubewatch.functions.shipping import ship_by_value
 from tubewatch.functions.text import loose_name
 from tubewatch.functions.wire import digits_to_long
-from tubewatch.functions.shipping import ship_by_value
 from tubewatch.sources import responses as rs
 
 ship_by_value(sys.modules[__name__])
@@ -235,21 +235,24 @@ def watchlist_matches(api: DataFrame, watchlist: DataFrame) -> DataFrame:
 _CHAIN_SCHEMA = "crawl_id BIGINT, playlist_id STRING, request_no INT, chain_step INT"
 
 
+def _missing(value) -> bool:
+    return value is None or (isinstance(value, float) and pd.isna(value))
+
+
 def _walk_pages(pdf: pd.DataFrame) -> pd.DataFrame:
     """Follow page tokens from the first page of one playlist in one crawl."""
     pdf = pdf.sort_values(["request_no", "body"], kind="stable").reset_index(drop=True)
-    steps = [None] * len(pdf)
+    steps: list[int | None] = [None] * len(pdf)
     by_token: dict[str, list[int]] = {}
     for i, tok in enumerate(pdf["page_token"]):
-        if tok is not None and not (isinstance(tok, float) and pd.isna(tok)):
+        if not _missing(tok):
             by_token.setdefault(tok, []).append(i)
-    starts = [i for i, tok in enumerate(pdf["page_token"]) if tok is None or (isinstance(tok, float) and pd.isna(tok))]
-    current = starts[0] if starts else None
+    current = next((i for i, tok in enumerate(pdf["page_token"]) if _missing(tok)), None)
     step = 0
     while current is not None:
         steps[current] = step
         nxt = pdf.at[current, "next_token"]
-        if not pdf.at[current, "valid"] or nxt is None or (isinstance(nxt, float) and pd.isna(nxt)):
+        if not pdf.at[current, "valid"] or _missing(nxt):
             break
         current = next((j for j in by_token.get(nxt, []) if steps[j] is None), None)
         step += 1
