@@ -7,12 +7,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on.  AQE re-plans joins from runtime sizes, splits
-# skewed shuffle partitions and coalesces small ones.
+# skewed shuffle partitions and coalesces small ones.  Streaming state lives in
+# RocksDB, off the JVM heap, so per-channel and per-hour state can grow past
+# executor memory.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
