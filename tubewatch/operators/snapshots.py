@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tubewatch.functions import timecols as tc
 from tubewatch.functions.ranking import greater_count_rank
 
 
@@ -24,15 +25,26 @@ def snapshot_rows(history: DataFrame) -> DataFrame:
     return history.where(F.col("channel_id").isNotNull() & F.col("timestamp").isNotNull())
 
 
-def newest_snapshot(history: DataFrame) -> DataFrame:
+def newest_snapshot(history: DataFrame, days_follow_timestamps: bool = False) -> DataFrame:
     """Distinct rows of each channel's newest snapshot, columns as stored.
 
     Rows with NULL channel_id or timestamp are ignored; identical rows count
     once (a snapshot published twice collapses); rows with NULL video_id stay.
+
+    ``days_follow_timestamps`` is for histories whose non-NULL ``crawl_date``
+    is always the UTC date of ``timestamp`` (as this library's ingest writes
+    them): the second scan is then restricted to the days holding a channel's
+    newest crawl (plus undated rows), which on a ``crawl_date``-partitioned
+    history prunes every other partition.  The day list is bounded by the
+    number of distinct days, whatever the data volume.
     """
     rows = snapshot_rows(history)
     newest = rows.groupBy("channel_id").agg(F.max("timestamp").alias("_newest")) \
         .withColumnRenamed("channel_id", "_cid")
+    if days_follow_timestamps:
+        newest = newest.checkpoint()
+        days = [r["d"] for r in newest.select(tc.utc_date("_newest").alias("d")).distinct().collect()]
+        rows = rows.where(F.col("crawl_date").isin(days) | F.col("crawl_date").isNull())
     at_newest = rows.join(
         newest,
         (F.col("channel_id") == F.col("_cid")) & (F.col("timestamp") == F.col("_newest")),
