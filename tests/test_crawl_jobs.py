@@ -331,3 +331,30 @@ def test_crawl_to_snapshots(spark, data):
             expected.add((c, cid, v, i, sn.get("title"), pd_, _num(st.get("viewCount")),
                           _num(st.get("likeCount")), _num(st.get("commentCount")), ms))
     _check(cj.crawl_to_snapshots(spark, base), sorted(expected, key=str), "crawl_to_snapshots")
+
+
+def test_reported_vs_tracked_views(spark, data):
+    import pandas as pd
+    from tests.oracle import duck
+    base, raw, distinct, wl = data
+    obs = []
+    for (c, cid), (_, r, it) in _first_channels(distinct).items():
+        v = _num((it.get("statistics") or {}).get("viewCount"))
+        if v is not None:
+            obs.append((cid, c, _norm_value(r["fetched_at"]), v))
+    snaps = duck(base).sql(
+        "SELECT channel_id, epoch_us(timestamp) AS t, sum(views) AS v FROM "
+        "(SELECT DISTINCT * FROM video_history WHERE channel_id IS NOT NULL AND timestamp IS NOT NULL) "
+        "GROUP BY 1, 2").df()
+    left = pd.DataFrame(obs, columns=["channel_id", "crawl_id", "t", "reported"]).sort_values("t")
+    right = snaps.sort_values("t").rename(columns={"t": "snap_t"})
+    right["t"] = right["snap_t"]
+    merged = pd.merge_asof(left, right, on="t", by="channel_id", direction="backward")
+    expected = []
+    for row in merged.itertuples():
+        has = not pd.isna(row.snap_t)
+        tracked = None if (not has or pd.isna(row.v)) else int(row.v)
+        share = tracked / row.reported if (tracked is not None and row.reported > 0) else None
+        expected.append((row.channel_id, row.crawl_id, row.t, row.reported,
+                         int(row.snap_t) if has else None, tracked, share))
+    _check(cj.reported_vs_tracked_views(spark, base), expected, "reported_vs_tracked")

@@ -307,3 +307,34 @@ def incomplete_chains(api: DataFrame, watchlist: DataFrame) -> DataFrame:
     return resolved.join(chains, ["crawl_id", "playlist_id"], "left") \
         .where(~F.coalesce(F.col("complete"), F.lit(False))) \
         .select("crawl_id", "channel_name", "channel_id", "playlist_id", "pages")
+
+
+def reported_vs_tracked_views(api: DataFrame, history: DataFrame) -> DataFrame:
+    """Channel-reported view totals next to the tracked snapshot they correspond to.
+
+    An as-of join: each channels observation (first item per crawl and
+    channel, with digit viewCount) is paired with the channel's newest
+    snapshot whose time is at or before the response's fetch time.  Both
+    sides are unioned per channel and a window carries the last snapshot
+    forward, a group bounded by the channel's crawls; no range join or cross
+    product is formed.
+    """
+    obs = first_channel_items(api).where(F.col("views").isNotNull()).select(
+        "channel_id", "crawl_id", F.col("fetched_at").alias("_t"), F.col("views").alias("reported_views"),
+        F.lit(1).alias("_kind"), F.lit(None).cast("timestamp").alias("_snap_time"),
+        F.lit(None).cast("long").alias("_snap_views"))
+    snaps = history.where(F.col("channel_id").isNotNull() & F.col("timestamp").isNotNull()).dropDuplicates() \
+        .groupBy("channel_id", "timestamp").agg(F.sum("views").alias("_views"))
+    snaps = snaps.select("channel_id", F.lit(None).cast("long").alias("crawl_id"), F.col("timestamp").alias("_t"),
+                         F.lit(None).cast("long").alias("reported_views"), F.lit(0).alias("_kind"),
+                         F.col("timestamp").alias("_snap_time"), F.col("_views").alias("_snap_views"))
+    # Snapshots sort before observations at the same instant ("at or before").
+    w = Window.partitionBy("channel_id").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    snapshot = F.when(F.col("_kind") == 0, F.struct("_snap_time", "_snap_views"))
+    carried = obs.unionByName(snaps).select("*", F.last(snapshot, ignorenulls=True).over(w).alias("_asof"))
+    ratio = F.when(F.col("reported_views") > 0,
+                   F.col("_asof._snap_views").cast("double") / F.col("reported_views").cast("double"))
+    return carried.where(F.col("_kind") == 1).select(
+        "channel_id", "crawl_id", F.col("_t").alias("fetched_at"), "reported_views",
+        F.col("_asof._snap_time").alias("snapshot_time"), F.col("_asof._snap_views").alias("tracked_views"),
+        ratio.alias("tracked_share"))

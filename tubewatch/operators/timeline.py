@@ -175,3 +175,27 @@ def engagement_trend(history: DataFrame) -> DataFrame:
     w = Window.partitionBy("video_id").orderBy("timestamp")
     out = pts.select("video_id", "timestamp", "views", rate.alias("engagement"))
     return out.withColumn("delta_engagement", F.col("engagement") - F.lag("engagement").over(w))
+
+
+def hidden_counter_episodes(history: DataFrame) -> DataFrame:
+    """Per video, each run of consecutive crawls in which likes or comments was hidden.
+
+    Gaps and islands: a crawl point is hidden when its likes or comments is
+    NULL (after reducing each crawl to its greatest values); consecutive
+    hidden points share ``row_number() - hidden-run position``.  Windows run
+    per video over its crawl points only.
+    """
+    pts = counter_points(history).select(
+        "video_id", "timestamp", (F.col("likes").isNull() | F.col("comments").isNull()).alias("_hidden"))
+    w = Window.partitionBy("video_id").orderBy("timestamp")
+    pts = pts.withColumn("_pos", F.row_number().over(w)) \
+        .withColumn("_next_ts", F.lead("timestamp").over(w))
+    wh = Window.partitionBy("video_id", "_hidden").orderBy("timestamp")
+    runs = pts.where(F.col("_hidden")).withColumn("_island", F.col("_pos") - F.row_number().over(wh))
+    return runs.groupBy("video_id", "_island").agg(
+        F.min("timestamp").alias("hidden_from"),
+        F.max("timestamp").alias("hidden_until"),
+        F.count(F.lit(1)).alias("crawls"),
+        F.max(F.struct("timestamp", "_next_ts")).alias("_last")) \
+        .select("video_id", "hidden_from", "hidden_until", "crawls",
+                F.col("_last._next_ts").alias("visible_again"))

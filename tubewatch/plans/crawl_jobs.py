@@ -11,7 +11,7 @@ from tubewatch.session import run_folder
 from tubewatch.sources import responses as rs
 from tubewatch.sources import topic as topic_io
 from tubewatch.sources.snapshot_csv import write_snapshot_csv
-from tubewatch.sources.tables import api_responses, watchlist
+from tubewatch.sources.tables import api_responses, history, watchlist
 
 
 def channel_stats(spark: SparkSession, base: str) -> DataFrame:
@@ -79,6 +79,11 @@ def playlist_page_chain(spark: SparkSession, base: str) -> DataFrame:
     return crawl.playlist_page_chain(api_responses(spark, base))
 
 
+def reported_vs_tracked_views(spark: SparkSession, base: str) -> DataFrame:
+    """Channel-reported views per crawl beside the tracked snapshot as of that fetch."""
+    return crawl.reported_vs_tracked_views(api_responses(spark, base), history(spark, base))
+
+
 def build_snapshots(spark: SparkSession, base: str, out: str) -> DataFrame:
     """Rebuild snapshots from responses and land them under ``out``.
 

@@ -180,6 +180,11 @@ def engagement_trend(spark: SparkSession, base: str) -> DataFrame:
     return timeline.engagement_trend(history(spark, base))
 
 
+def hidden_counter_episodes(spark: SparkSession, base: str) -> DataFrame:
+    """Per video: runs of consecutive crawls with likes or comments hidden."""
+    return timeline.hidden_counter_episodes(history(spark, base))
+
+
 # ---------------------------------------------------------------------------
 # Reference statements for DuckDB (session TimeZone UTC), one per exact job.
 
@@ -538,3 +543,15 @@ ENGAGEMENT_TREND_SQL = _POINTS + """
 SELECT *, engagement - lag(engagement) OVER (PARTITION BY video_id ORDER BY timestamp) AS delta_engagement
 FROM e
 """
+
+HIDDEN_COUNTER_EPISODES_SQL = _POINTS + """
+, h AS (SELECT video_id, timestamp, (likes IS NULL OR comments IS NULL) AS hidden,
+               row_number() OVER (PARTITION BY video_id ORDER BY timestamp) AS pos,
+               lead(timestamp) OVER (PARTITION BY video_id ORDER BY timestamp) AS next_ts
+        FROM p),
+r AS (SELECT *, pos - row_number() OVER (PARTITION BY video_id ORDER BY timestamp) AS island
+      FROM h WHERE hidden)
+SELECT video_id, min(timestamp) AS hidden_from, max(timestamp) AS hidden_until, count(*) AS crawls,
+       CASE WHEN count(next_ts) = count(*) THEN max(next_ts) END AS visible_again
+FROM r GROUP BY video_id, island
+"""
