@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tubewatch.functions.ranking import broadcast_if_small
 from tubewatch.functions.shipping import ship_by_value
 from tubewatch.schemas import HISTORY_COLUMNS
 
@@ -101,16 +102,32 @@ def crawls_per_hour_updates(history_stream: DataFrame) -> DataFrame:
                       "snapshots", "rows")
 
 
-def merge_video_state(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Each video's newest row from the current table and a new batch.
+# Touched-video lists up to this size are broadcast into the anti-join.
+MAX_BROADCAST_TOUCHED = 5_000_000
 
-    Newest by timestamp, then views, likes, comments, index, title, NULL
-    lowest; the merge is commutative, so batches may arrive in any order.
-    """
-    rows = batch.where(F.col("video_id").isNotNull() & F.col("timestamp").isNotNull()).select(*HISTORY_COLUMNS)
-    both = rows if current is None else current.select(*HISTORY_COLUMNS).unionByName(rows)
+
+def newest_per_video(rows: DataFrame) -> DataFrame:
+    """Each video's newest row: by timestamp, then views, likes, comments,
+    index, title, NULL lowest.  Commutative, so input order never matters."""
     order = ["timestamp", "views", "likes", "comments", "index", "title",
              "published_date", "channel_id", "crawl_date"]
-    best = both.groupBy("video_id").agg(F.max(F.struct(*order)).alias("_b"))
+    best = rows.groupBy("video_id").agg(F.max(F.struct(*order)).alias("_b"))
     return best.select(*[F.col(f"_b.{c}").alias(c) if c != "video_id" else F.col("video_id")
                          for c in HISTORY_COLUMNS])
+
+
+def merge_video_state(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """The current-state table after folding in one batch of history rows.
+
+    A MERGE by video_id: videos the batch does not touch pass through an
+    anti-join unchanged (no shuffle of the whole table); touched videos are
+    re-decided from their current row and the batch's rows.
+    """
+    rows = batch.where(F.col("video_id").isNotNull() & F.col("timestamp").isNotNull()).select(*HISTORY_COLUMNS)
+    if current is None:
+        return newest_per_video(rows)
+    current = current.select(*HISTORY_COLUMNS)
+    touched = broadcast_if_small(rows.select("video_id").distinct(), MAX_BROADCAST_TOUCHED)
+    untouched = current.join(touched, "video_id", "left_anti")
+    changed = newest_per_video(current.join(touched, "video_id", "left_semi").unionByName(rows))
+    return untouched.unionByName(changed)
