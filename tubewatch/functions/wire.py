@@ -5,10 +5,12 @@ timestamp (epoch milliseconds) and optionally video_id, channel_id.  A field
 is enclosed in double quotes when it contains a comma, quote, CR or LF, with
 inner quotes doubled; backslashes and edge spaces are literal.
 
-Parsing is built from Java regular expressions and ``try_cast`` so it runs
-inside whole-stage code generation, in batch and streaming plans alike.
-Each line is first checked against the full-line grammar (an unterminated
-quote fails it), then split into fields.
+Parsing is built from built-in expressions (``split``, Java regular
+expressions, ``try_cast``) so it stays in the JVM, in batch and streaming
+plans alike.  Lines without a double quote are split on commas; lines with
+one must match the full-line grammar (an unterminated quote fails it) and
+are split by the field grammar.  Typed fields and the reject reason are each
+computed once per line.
 """
 
 from __future__ import annotations
