@@ -16,11 +16,15 @@ def _full_keys(history: DataFrame) -> DataFrame:
 
 
 def _period_snapshots(rows: DataFrame, period_col: str) -> DataFrame:
-    """Per channel and period: the period's last snapshot time, size and views."""
+    """Per channel and period: the period's last snapshot time, size and views.
+
+    Repeated rows cannot change which time is a period's greatest, so only
+    the rows at those times are de-duplicated, not the whole history.
+    """
     last = rows.groupBy("channel_id", period_col).agg(F.max("timestamp").alias("_t")) \
         .withColumnRenamed("channel_id", "_cid").withColumnRenamed(period_col, "_p")
     at_last = rows.join(last, (F.col("channel_id") == F.col("_cid")) & F.col(period_col).eqNullSafe(F.col("_p"))
-                        & (F.col("timestamp") == F.col("_t")), "left_semi")
+                        & (F.col("timestamp") == F.col("_t")), "left_semi").dropDuplicates()
     return at_last.groupBy("channel_id", period_col).agg(
         F.max("timestamp").alias("snapshot_time"),
         F.count(F.lit(1)).alias("videos"),
@@ -29,8 +33,7 @@ def _period_snapshots(rows: DataFrame, period_col: str) -> DataFrame:
 
 def daily_channel_growth(history: DataFrame) -> DataFrame:
     """Per channel and crawl date: the day's last snapshot and the change in views."""
-    rows = snapshot_rows(history).dropDuplicates()
-    days = _period_snapshots(rows, "crawl_date")
+    days = _period_snapshots(snapshot_rows(history), "crawl_date")
     # A NULL crawl_date has no earlier day; it is kept apart from the dated rows.
     w = Window.partitionBy("channel_id", F.col("crawl_date").isNull()).orderBy("crawl_date")
     return days.withColumn("delta_views", F.col("total_views") - F.lag("total_views").over(w)) \
@@ -39,8 +42,7 @@ def daily_channel_growth(history: DataFrame) -> DataFrame:
 
 def weekly_channel_report(history: DataFrame) -> DataFrame:
     """Per channel and week (Monday, UTC): last snapshot views, gain and new videos."""
-    rows = snapshot_rows(history).dropDuplicates() \
-        .withColumn("week_start", tc.week_start(tc.utc_date("timestamp")))
+    rows = snapshot_rows(history).withColumn("week_start", tc.week_start(tc.utc_date("timestamp")))
     weeks = _period_snapshots(rows, "week_start")
     w = Window.partitionBy("channel_id").orderBy("week_start")
     weeks = weeks.withColumn("views_gained", F.col("total_views") - F.lag("total_views").over(w))
