@@ -27,13 +27,26 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def greater_count_rank(df: DataFrame, value: str, out: str, buckets: int = 256) -> DataFrame:
+# Up to this many distinct values are ranked in a single small window.
+MAX_SINGLE_TASK_VALUES = 100_000
+
+
+def greater_count_rank(df: DataFrame, value: str, out: str, buckets: int = 256,
+                       max_single_task_values: int = MAX_SINGLE_TASK_VALUES) -> DataFrame:
     """Add ``out`` = 1 + number of rows of ``df`` with strictly greater ``value``.
 
     Rows with NULL ``value`` must be removed by the caller.  Equal values share
     a rank and the next rank skips, like SQL ``RANK() OVER (ORDER BY value DESC)``.
+    When the distinct values are checked to number at most
+    ``max_single_task_values`` they are ranked in one window; above that the
+    bucketed prefix sums below keep every task bounded.
     """
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    if counts.limit(max_single_task_values + 1).count() <= max_single_task_values:
+        before = Window.orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
+        ranked_values = counts.select(
+            value, (F.lit(1) + F.coalesce(F.sum("_n").over(before), F.lit(0))).cast("int").alias(out))
+        return df.join(F.broadcast(ranked_values), value)
     probs = [i / buckets for i in range(1, buckets)]
     # Split points: a bounded list (buckets - 1 values) from a quantile sketch.
     splits = sorted(set(v for v in counts.approxQuantile(value, probs, 0.001) if v is not None))
