@@ -119,12 +119,19 @@ def daily_video_views(history: DataFrame) -> DataFrame:
 
 
 def views_after_first_day(history: DataFrame) -> DataFrame:
-    """Views one day after publishing, for videos first crawled on their publish day."""
+    """Views one day after publishing, for videos first crawled on their publish day.
+
+    Rows are reduced to one point per video and crawl time first (greatest
+    views, smallest publish date), so repeated copies never widen the
+    per-video window.
+    """
     rows = _keyed(history).where(F.col("views").isNotNull() & F.col("published_date").isNotNull())
+    pts = rows.groupBy("video_id", "timestamp").agg(F.max("views").alias("views"),
+                                                    F.min("published_date").alias("_pd"))
     w = Window.partitionBy("video_id")
-    with_video = rows.select(
+    with_video = pts.select(
         "video_id", "timestamp", "views",
-        F.min("published_date").over(w).alias("published_date"),
+        F.min("_pd").over(w).alias("published_date"),
         F.min("timestamp").over(w).alias("_first"))
     cut = F.timestamp_micros(F.unix_micros(tc.utc_midnight("published_date")) + F.lit(tc.MICROS_PER_DAY))
     eligible = with_video.where((tc.utc_date("_first") == F.col("published_date"))
