@@ -16,7 +16,8 @@ TABLES = ("video_history", "topic_messages", "snapshot_files", "api_responses",
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A non-UTC zone proves the reference statements state their UTC rules.
+    con.execute("SET TimeZone = 'America/New_York'")
     for t in TABLES:
         path = os.path.join(base, f"{t}.parquet")
         if os.path.exists(path):

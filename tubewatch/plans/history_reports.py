@@ -186,7 +186,8 @@ def hidden_counter_episodes(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference statements for DuckDB (session TimeZone UTC), one per exact job.
+# Reference statements for DuckDB, one per exact job; calendar rules are UTC
+# whatever the DuckDB session time zone.
 
 NEWEST_SNAPSHOT_CTE = """
 WITH r AS (SELECT DISTINCT * FROM video_history
@@ -300,13 +301,13 @@ FROM p GROUP BY 1 HAVING count(*) >= 2
 """
 
 DAILY_VIDEO_VIEWS_SQL = _VIEW_ROWS + """
-, last AS (SELECT max(CAST(timestamp AS DATE)) AS d FROM r),
-f AS (SELECT video_id, min(CAST(timestamp AS DATE)) AS d0 FROM r GROUP BY 1),
+, last AS (SELECT max(CAST(timezone('UTC', timestamp) AS DATE)) AS d FROM r),
+f AS (SELECT video_id, min(CAST(timezone('UTC', timestamp) AS DATE)) AS d0 FROM r GROUP BY 1),
 days AS (SELECT f.video_id, CAST(unnest(generate_series(f.d0::TIMESTAMP, last.d::TIMESTAMP,
                                                          INTERVAL 1 DAY)) AS DATE) AS day
          FROM f CROSS JOIN last),
 a AS (SELECT d.video_id, d.day, max(r.timestamp) AS as_of FROM days d
-      JOIN r ON r.video_id = d.video_id AND r.timestamp < CAST(d.day + INTERVAL 1 DAY AS TIMESTAMPTZ)
+      JOIN r ON r.video_id = d.video_id AND r.timestamp < timezone('UTC', d.day + INTERVAL 1 DAY)
       GROUP BY 1, 2)
 SELECT a.video_id, a.day, a.as_of, max(r.views) AS views
 FROM a JOIN r ON r.video_id = a.video_id AND r.timestamp = a.as_of GROUP BY 1, 2, 3
@@ -315,12 +316,12 @@ FROM a JOIN r ON r.video_id = a.video_id AND r.timestamp = a.as_of GROUP BY 1, 2
 VIEWS_AFTER_FIRST_DAY_SQL = _VIEW_ROWS + """
 , q AS (SELECT * FROM r WHERE published_date IS NOT NULL),
 v AS (SELECT video_id, min(published_date) AS pd FROM q GROUP BY 1
-      HAVING CAST(min(timestamp) AS DATE) = min(published_date)),
+      HAVING CAST(timezone('UTC', min(timestamp)) AS DATE) = min(published_date)),
 a AS (SELECT v.video_id, v.pd, min(q.timestamp) AS at FROM v
-      JOIN q ON q.video_id = v.video_id AND q.timestamp >= CAST(v.pd AS TIMESTAMPTZ) + INTERVAL 1 DAY
+      JOIN q ON q.video_id = v.video_id AND q.timestamp >= timezone('UTC', CAST(v.pd AS TIMESTAMP) + INTERVAL 1 DAY)
       GROUP BY 1, 2)
 SELECT a.video_id, a.pd AS published_date, a.at, max(q.views) AS views,
-       (epoch_us(a.at) - epoch_us(CAST(a.pd AS TIMESTAMPTZ))) / 3600000000.0 AS hours_after
+       (epoch_us(a.at) - epoch_us(timezone('UTC', CAST(a.pd AS TIMESTAMP)))) / 3600000000.0 AS hours_after
 FROM a JOIN q ON q.video_id = a.video_id AND q.timestamp = a.at GROUP BY a.video_id, a.pd, a.at
 """
 
@@ -356,14 +357,14 @@ FROM d
 
 WEEKLY_CHANNEL_REPORT_SQL = """
 WITH r AS (SELECT DISTINCT * FROM video_history WHERE channel_id IS NOT NULL AND timestamp IS NOT NULL),
-w AS (SELECT *, date_trunc('week', CAST(timestamp AS DATE))::DATE AS week_start FROM r),
+w AS (SELECT *, date_trunc('week', CAST(timezone('UTC', timestamp) AS DATE))::DATE AS week_start FROM r),
 m AS (SELECT channel_id, week_start, max(timestamp) AS t FROM w GROUP BY 1, 2),
 s AS (SELECT w.channel_id, w.week_start, max(w.timestamp) AS snapshot_time,
              sum(w.views)::BIGINT AS total_views
       FROM w JOIN m ON w.channel_id = m.channel_id AND w.week_start = m.week_start AND w.timestamp = m.t
       GROUP BY 1, 2),
 f AS (SELECT channel_id, video_id, min(timestamp) AS ft FROM r WHERE video_id IS NOT NULL GROUP BY 1, 2),
-n AS (SELECT channel_id, date_trunc('week', CAST(ft AS DATE))::DATE AS week_start, count(*) AS new_videos
+n AS (SELECT channel_id, date_trunc('week', CAST(timezone('UTC', ft) AS DATE))::DATE AS week_start, count(*) AS new_videos
       FROM f GROUP BY 1, 2)
 SELECT s.channel_id, s.week_start, s.snapshot_time, s.total_views,
        s.total_views - lag(s.total_views) OVER (PARTITION BY s.channel_id ORDER BY s.week_start)
@@ -463,7 +464,7 @@ SELECT crawl_date, sum(n)::BIGINT AS rows, count(*) AS distinct_rows,
        sum(CASE WHEN likes IS NULL OR comments IS NULL THEN n ELSE 0 END)::BIGINT AS hidden_counter_rows,
        sum(CASE WHEN timestamp < TIMESTAMPTZ '2000-01-01 00:00:00+00' THEN n ELSE 0 END)::BIGINT
          AS pre_2000_rows,
-       sum(CASE WHEN published_date > CAST(timestamp AS DATE) THEN n ELSE 0 END)::BIGINT
+       sum(CASE WHEN published_date > CAST(timezone('UTC', timestamp) AS DATE) THEN n ELSE 0 END)::BIGINT
          AS future_publish_rows
 FROM g GROUP BY crawl_date
 """

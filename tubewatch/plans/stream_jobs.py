@@ -105,7 +105,7 @@ def dedupe_history(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference statements for DuckDB (session TimeZone UTC).
+# Reference statements for DuckDB; calendar rules are UTC whatever the session zone.
 
 SQL_OVER_VIDEOS_SQL = "SELECT index, title FROM video_history"
 
