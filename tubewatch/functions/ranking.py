@@ -13,6 +13,7 @@ that count is assembled from
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,5 +81,9 @@ def spread_thin_input(df: DataFrame) -> DataFrame:
     returned untouched; a single small file is spread so that expensive
     per-row work (such as parsing) runs on every core.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        scanned = df.rdd.getNumPartitions()
+    except PySparkException:
+        return df  # a Spark Connect session exposes no partition counts
+    return df.repartition(target) if scanned < target else df

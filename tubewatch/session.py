@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 # Settings every job relies on.  AQE re-plans joins from runtime sizes, splits
@@ -39,7 +40,10 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs never fall back to a machine-local temporary folder: executors on
     other hosts could not see it, and a lost executor would lose its state.
     """
-    folder = spark.sparkContext.getCheckpointDir()
+    try:
+        folder = spark.sparkContext.getCheckpointDir()
+    except PySparkException:
+        folder = None  # a Spark Connect session has no SparkContext
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
