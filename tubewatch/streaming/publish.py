@@ -53,7 +53,7 @@ def poll_snapshot_folder(spark: SparkSession, folder: str, outbox: str, topic: t
 
 def published(spark: SparkSession, outbox: str) -> DataFrame:
     """Every message the watcher has published so far."""
-    return spark.read.schema(OUTBOX_SCHEMA).parquet(outbox)
+    return spark.read.schema(OUTBOX_SCHEMA).parquet(outbox).select("path", "modified_at", "line_no", "value")
 
 
 def start_folder_publisher(spark: SparkSession, folder: str, topic: topic_io.Topic, checkpoint: str,
