@@ -136,3 +136,113 @@ def publish_snapshots(spark: SparkSession, base: str, topic: topic_io.Topic,
 def publish_crawl_snapshots(spark: SparkSession, base: str) -> DataFrame:
     """Publish rebuilt snapshots to a file-backed topic; returns the messages sent."""
     return publish_snapshots(spark, base, topic_io.Topic.files(run_folder(spark, "topic")))
+
+
+# ---------------------------------------------------------------------------
+# Reference statements for DuckDB over the same tables (JSON via json_valid /
+# json_extract); calendar rules are UTC whatever the session time zone.
+
+_ITEMS = """
+WITH r AS (SELECT DISTINCT * FROM api_responses WHERE endpoint = '{endpoint}'),
+v AS (SELECT *, CAST(json_extract(body, '$.items') AS JSON[]) AS items FROM r WHERE json_valid(body)),
+e AS (SELECT crawl_id, playlist_id, request_no, fetched_at, body, unnest(items) AS item,
+             unnest(generate_series(0, len(items) - 1)) AS pos FROM v)
+"""
+
+_DIGITS = "CASE WHEN regexp_full_match({x}, '[0-9]+') THEN TRY_CAST({x} AS BIGINT) END"
+
+CRAWL_STAMP_SQL = """
+SELECT crawl_id, max(fetched_at) AS last_fetched_at,
+       (epoch_us(max(fetched_at)) // 1000000) * 1000 AS crawl_ms,
+       to_timestamp(epoch_us(max(fetched_at)) // 1000000) AS crawl_time
+FROM api_responses GROUP BY crawl_id
+"""
+
+VIDEO_STATS_SQL = _ITEMS.format(endpoint="videos") + """
+SELECT crawl_id, request_no, pos::INT AS pos, item->>'$.id' AS video_id,
+       item->>'$.snippet.title' AS title, item->>'$.snippet.publishedAt' AS published_at,
+       CASE WHEN regexp_full_match(substr(item->>'$.snippet.publishedAt', 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN TRY_CAST(substr(item->>'$.snippet.publishedAt', 1, 10) AS DATE) END AS published_date,
+       """ + _DIGITS.format(x="item->>'$.statistics.viewCount'") + """ AS views,
+       """ + _DIGITS.format(x="item->>'$.statistics.likeCount'") + """ AS likes,
+       """ + _DIGITS.format(x="item->>'$.statistics.commentCount'") + """ AS comments
+FROM e
+"""
+
+CHANNEL_STATS_SQL = _ITEMS.format(endpoint="channels") + """
+, f AS (SELECT *, row_number() OVER (PARTITION BY crawl_id, item->>'$.id'
+                                     ORDER BY request_no, pos, fetched_at, item::VARCHAR) AS q FROM e)
+SELECT crawl_id, item->>'$.id' AS channel_id, item->>'$.snippet.title' AS channel_name,
+       """ + _DIGITS.format(x="item->>'$.statistics.subscriberCount'") + """ AS subscribers,
+       """ + _DIGITS.format(x="item->>'$.statistics.viewCount'") + """ AS views,
+       """ + _DIGITS.format(x="item->>'$.statistics.videoCount'") + """ AS video_count,
+       item->>'$.contentDetails.relatedPlaylists.uploads' AS uploads_playlist, fetched_at
+FROM f WHERE q = 1
+"""
+
+PLAYLIST_VIDEO_IDS_SQL = _ITEMS.format(endpoint="playlistItems") + """
+SELECT crawl_id, playlist_id,
+       (row_number() OVER (PARTITION BY crawl_id, playlist_id ORDER BY request_no, fetched_at, body, pos) - 1)::INT
+         AS position,
+       item->>'$.contentDetails.videoId' AS video_id
+FROM e
+"""
+
+ID_REQUEST_BATCHES_SQL = """
+WITH p AS (""" + PLAYLIST_VIDEO_IDS_SQL + """)
+SELECT crawl_id, playlist_id, (position // 50)::INT AS batch_no,
+       string_agg(coalesce(video_id, ''), ',' ORDER BY position) AS ids_csv, count(*)::INT AS n_ids
+FROM p GROUP BY 1, 2, 3
+"""
+
+MISSING_DETAILS_SQL = """
+WITH p AS (""" + PLAYLIST_VIDEO_IDS_SQL + """),
+ret AS (SELECT DISTINCT crawl_id, video_id FROM (""" + VIDEO_STATS_SQL + """))
+SELECT crawl_id, playlist_id, video_id, min(position) AS first_position FROM p
+WHERE NOT EXISTS (SELECT 1 FROM ret WHERE ret.crawl_id = p.crawl_id AND ret.video_id = p.video_id)
+GROUP BY 1, 2, 3
+"""
+
+UPLOADS_PLAYLIST_SQL = _ITEMS.format(endpoint="channels") + """
+, n AS (SELECT DISTINCT channel_name FROM watchlist WHERE active),
+m AS (SELECT e.crawl_id, n.channel_name, e.item->>'$.id' AS channel_id,
+             e.item->>'$.contentDetails.relatedPlaylists.uploads' AS playlist_id, e.request_no, e.pos
+      FROM e JOIN n ON e.item->>'$.snippet.title' = n.channel_name),
+q AS (SELECT *, row_number() OVER (PARTITION BY crawl_id, channel_name
+                                   ORDER BY request_no, pos, channel_id, playlist_id) AS k FROM m)
+SELECT crawl_id, channel_name, channel_id, playlist_id FROM q WHERE k = 1
+"""
+
+CHANNEL_SUBSCRIBER_HISTORY_SQL = """
+WITH cs AS (""" + CHANNEL_STATS_SQL + """),
+o AS (SELECT channel_id, crawl_id, fetched_at, subscribers FROM cs WHERE subscribers IS NOT NULL)
+SELECT *, subscribers - lag(subscribers) OVER (PARTITION BY channel_id ORDER BY fetched_at, crawl_id) AS delta
+FROM o
+"""
+
+VIDEO_COUNT_MISMATCH_SQL = """
+WITH cs AS (""" + CHANNEL_STATS_SQL + """),
+ids AS (SELECT crawl_id, playlist_id, count(DISTINCT video_id) AS listed
+        FROM (""" + PLAYLIST_VIDEO_IDS_SQL + """) GROUP BY 1, 2),
+pl AS (SELECT DISTINCT crawl_id, playlist_id FROM api_responses
+       WHERE endpoint = 'playlistItems' AND json_valid(body))
+SELECT cs.crawl_id, cs.channel_id, cs.video_count AS reported, coalesce(ids.listed, 0) AS listed
+FROM cs JOIN pl ON pl.crawl_id = cs.crawl_id AND pl.playlist_id = cs.uploads_playlist
+LEFT JOIN ids ON ids.crawl_id = cs.crawl_id AND ids.playlist_id = cs.uploads_playlist
+WHERE cs.video_count IS NULL OR cs.video_count <> coalesce(ids.listed, 0)
+"""
+
+PLAYLIST_COMPLETENESS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM api_responses WHERE endpoint = 'playlistItems'),
+p AS (SELECT crawl_id, playlist_id, request_no, count(DISTINCT body) AS bodies, min(page_token) AS page_token,
+             max(CASE WHEN json_valid(body) THEN json_extract_string(body, '$.nextPageToken') END) AS nxt,
+             bool_and(json_valid(body)) AS valid
+      FROM r GROUP BY 1, 2, 3),
+c AS (SELECT *, row_number() OVER w AS rn, lag(nxt) OVER w AS prev_next, lead(request_no) OVER w AS next_req
+      FROM p WINDOW w AS (PARTITION BY crawl_id, playlist_id ORDER BY request_no))
+SELECT crawl_id, playlist_id, count(*)::INT AS pages,
+       bool_and(valid AND bodies = 1
+                AND CASE WHEN rn = 1 THEN page_token IS NULL ELSE coalesce(page_token = prev_next, false) END
+                AND CASE WHEN next_req IS NULL THEN nxt IS NULL ELSE true END) AS complete
+FROM c GROUP BY 1, 2
+"""
