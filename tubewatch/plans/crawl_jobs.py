@@ -246,3 +246,26 @@ SELECT crawl_id, playlist_id, count(*)::INT AS pages,
                 AND CASE WHEN next_req IS NULL THEN nxt IS NULL ELSE true END) AS complete
 FROM c GROUP BY 1, 2
 """
+
+CRAWL_TO_SNAPSHOTS_SQL = """
+WITH up AS (""" + UPLOADS_PLAYLIST_SQL + """),
+pc AS (""" + PLAYLIST_COMPLETENESS_SQL + """),
+ids AS (""" + PLAYLIST_VIDEO_IDS_SQL + """),
+vs AS (""" + VIDEO_STATS_SQL + """),
+st AS (""" + CRAWL_STAMP_SQL + """),
+tracked AS (SELECT DISTINCT up.crawl_id, up.channel_id, up.playlist_id FROM up
+            JOIN pc ON pc.crawl_id = up.crawl_id AND pc.playlist_id = up.playlist_id WHERE pc.complete),
+listed AS (SELECT DISTINCT t.crawl_id, t.channel_id, i.video_id FROM tracked t
+           JOIN ids i ON i.crawl_id = t.crawl_id AND i.playlist_id = t.playlist_id),
+det AS (SELECT * FROM (SELECT *, row_number() OVER (
+          PARTITION BY crawl_id, video_id
+          ORDER BY request_no, pos, title NULLS FIRST, published_date NULLS FIRST, views NULLS FIRST,
+                   likes NULLS FIRST, comments NULLS FIRST) AS q FROM vs) WHERE q = 1),
+j AS (SELECT l.crawl_id, l.channel_id, l.video_id, d.request_no, d.pos, d.title, d.published_date,
+             d.views, d.likes, d.comments
+      FROM listed l JOIN det d ON d.crawl_id = l.crawl_id AND d.video_id = l.video_id)
+SELECT j.crawl_id, j.channel_id, j.video_id,
+       (row_number() OVER (PARTITION BY j.crawl_id, j.channel_id ORDER BY j.request_no, j.pos) - 1)::INT AS index,
+       j.title, j.published_date, j.views, j.likes, j.comments, st.crawl_ms
+FROM j JOIN st USING (crawl_id)
+"""
