@@ -269,3 +269,23 @@ SELECT j.crawl_id, j.channel_id, j.video_id,
        j.title, j.published_date, j.views, j.likes, j.comments, st.crawl_ms
 FROM j JOIN st USING (crawl_id)
 """
+
+CRAWL_COVERAGE_SQL = """
+WITH raw AS (SELECT crawl_id, count(*) AS responses FROM api_responses GROUP BY 1),
+d AS (SELECT DISTINCT * FROM api_responses),
+dc AS (SELECT crawl_id, count(*) AS n_distinct, count(*) FILTER (WHERE NOT json_valid(body)) AS bad
+       FROM d GROUP BY 1),
+ids AS (""" + PLAYLIST_VIDEO_IDS_SQL + """),
+li AS (SELECT crawl_id, count(*) AS listed_ids, count(DISTINCT video_id) AS distinct_listed FROM ids GROUP BY 1),
+ret AS (SELECT DISTINCT crawl_id, video_id FROM (""" + VIDEO_STATS_SQL + """)),
+rt AS (SELECT r.crawl_id, count(*) AS returned FROM ret r
+       WHERE EXISTS (SELECT 1 FROM ids i WHERE i.crawl_id = r.crawl_id AND i.video_id = r.video_id)
+       GROUP BY 1),
+pc AS (""" + PLAYLIST_COMPLETENESS_SQL + """),
+cp AS (SELECT crawl_id, bool_and(complete) AS complete FROM pc GROUP BY 1)
+SELECT raw.crawl_id, raw.responses, raw.responses - dc.n_distinct AS duplicate_rows,
+       coalesce(dc.bad, 0) AS bad_bodies, coalesce(li.listed_ids, 0) AS listed_ids,
+       coalesce(li.distinct_listed, 0) AS distinct_listed, coalesce(rt.returned, 0) AS returned, cp.complete
+FROM raw LEFT JOIN dc USING (crawl_id) LEFT JOIN li USING (crawl_id) LEFT JOIN rt USING (crawl_id)
+LEFT JOIN cp USING (crawl_id)
+"""
