@@ -289,3 +289,14 @@ SELECT raw.crawl_id, raw.responses, raw.responses - dc.n_distinct AS duplicate_r
 FROM raw LEFT JOIN dc USING (crawl_id) LEFT JOIN li USING (crawl_id) LEFT JOIN rt USING (crawl_id)
 LEFT JOIN cp USING (crawl_id)
 """
+
+_WIRE_FIELD = ("CASE WHEN {x} IS NULL THEN '' WHEN regexp_matches(CAST({x} AS VARCHAR), '[\",\\r\\n]') "
+               "THEN '\"' || replace(CAST({x} AS VARCHAR), '\"', '\"\"') || '\"' ELSE CAST({x} AS VARCHAR) END")
+
+PUBLISH_CRAWL_SNAPSHOTS_SQL = """
+WITH s AS (""" + CRAWL_TO_SNAPSHOTS_SQL + """)
+SELECT crawl_id, index, concat_ws(',', """ + ", ".join(
+    _WIRE_FIELD.format(x=c) for c in ("index", "title", "published_date", "views", "likes", "comments",
+                                      "crawl_ms", "video_id", "channel_id")) + """) AS value
+FROM s
+"""
