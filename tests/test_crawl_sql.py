@@ -16,3 +16,16 @@ NAMES = ["crawl_stamp", "video_stats", "channel_stats", "playlist_video_ids", "i
 def test_crawl_job_matches_reference(spark, request, name, which):
     base = request.getfixturevalue(which)
     check_against_sql(getattr(cj, name)(spark, base), base, getattr(cj, f"{name.upper()}_SQL"), name)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_watchlist_matches_reference(spark, request, which):
+    base = request.getfixturevalue(which)
+    check_against_sql(cj.watchlist_matches(spark, base), base, cj.WATCHLIST_MATCHES_SQL, "watchlist_matches")
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_encoded_lines_reference(spark, request, which):
+    from tubewatch.plans import topic_jobs as tj
+    base = request.getfixturevalue(which)
+    check_against_sql(tj.encode_snapshot_lines(spark, base), base, tj.ENCODE_SNAPSHOT_LINES_SQL, "encode")

@@ -290,13 +290,25 @@ FROM raw LEFT JOIN dc USING (crawl_id) LEFT JOIN li USING (crawl_id) LEFT JOIN r
 LEFT JOIN cp USING (crawl_id)
 """
 
-_WIRE_FIELD = ("CASE WHEN {x} IS NULL THEN '' WHEN regexp_matches(CAST({x} AS VARCHAR), '[\",\\r\\n]') "
+# One value as a wire field in DuckDB: empty for NULL, quoted only when needed.
+WIRE_FIELD_SQL = ("CASE WHEN {x} IS NULL THEN '' WHEN regexp_matches(CAST({x} AS VARCHAR), '[\",\\r\\n]') "
                "THEN '\"' || replace(CAST({x} AS VARCHAR), '\"', '\"\"') || '\"' ELSE CAST({x} AS VARCHAR) END")
 
 PUBLISH_CRAWL_SNAPSHOTS_SQL = """
 WITH s AS (""" + CRAWL_TO_SNAPSHOTS_SQL + """)
 SELECT crawl_id, index, concat_ws(',', """ + ", ".join(
-    _WIRE_FIELD.format(x=c) for c in ("index", "title", "published_date", "views", "likes", "comments",
+    WIRE_FIELD_SQL.format(x=c) for c in ("index", "title", "published_date", "views", "likes", "comments",
                                       "crawl_ms", "video_id", "channel_id")) + """) AS value
 FROM s
 """
+
+WATCHLIST_MATCHES_SQL = _ITEMS.format(endpoint="channels") + """
+, ch AS (SELECT DISTINCT item->>'$.id' AS id, item->>'$.snippet.title' AS title FROM e),
+n AS (SELECT channel_name, coalesce(bool_or(active), false) AS active FROM watchlist GROUP BY 1)
+SELECT n.channel_name, n.active,
+       (SELECT count(DISTINCT id) FROM ch WHERE ch.title = n.channel_name) AS exact_matches,
+       (SELECT count(DISTINCT id) FROM ch
+        WHERE lower(nfc_normalize(regexp_replace(ch.title, '^\\s+|\\s+$', '', 'g')))
+            = lower(nfc_normalize(regexp_replace(n.channel_name, '^\\s+|\\s+$', '', 'g')))) AS loose_matches
+FROM n
+"""
