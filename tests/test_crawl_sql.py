@@ -8,7 +8,7 @@ from tubewatch.plans import crawl_jobs as cj
 NAMES = ["crawl_stamp", "video_stats", "channel_stats", "playlist_video_ids", "id_request_batches",
          "missing_details", "uploads_playlist", "channel_subscriber_history", "video_count_mismatch",
          "playlist_completeness", "crawl_to_snapshots", "crawl_coverage",
-         "publish_crawl_snapshots"]
+         "publish_crawl_snapshots", "reported_vs_tracked_views"]
 
 
 @pytest.mark.parametrize("name", NAMES)

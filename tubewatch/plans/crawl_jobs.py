@@ -312,3 +312,14 @@ SELECT n.channel_name, n.active,
             = lower(nfc_normalize(regexp_replace(n.channel_name, '^\\s+|\\s+$', '', 'g')))) AS loose_matches
 FROM n
 """
+
+REPORTED_VS_TRACKED_VIEWS_SQL = """
+WITH cs AS (""" + CHANNEL_STATS_SQL + """),
+obs AS (SELECT channel_id, crawl_id, fetched_at, views AS reported_views FROM cs WHERE views IS NOT NULL),
+snaps AS (SELECT channel_id, timestamp AS snapshot_time, sum(views)::BIGINT AS tracked_views
+          FROM (SELECT DISTINCT * FROM video_history WHERE channel_id IS NOT NULL AND timestamp IS NOT NULL)
+          GROUP BY 1, 2)
+SELECT o.channel_id, o.crawl_id, o.fetched_at, o.reported_views, s.snapshot_time, s.tracked_views,
+       CASE WHEN o.reported_views > 0 THEN s.tracked_views::DOUBLE / o.reported_views END AS tracked_share
+FROM obs o ASOF LEFT JOIN snaps s ON o.channel_id = s.channel_id AND o.fetched_at >= s.snapshot_time
+"""
