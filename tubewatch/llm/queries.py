@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tubewatch.llm.exact_dedup import exact_duplicates
 from tubewatch.llm.jaccard_join import jaccard_components
+from tubewatch.llm.line_dedup import repeated_chunks
 from tubewatch.llm.line_quality import quality_scores
 from tubewatch.llm.mixing import mix_report
 from tubewatch.llm.packing import packed_documents
@@ -101,3 +102,8 @@ def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
 def exact_copies(spark: SparkSession, base: str) -> DataFrame:
     """Which row of every group of equal texts stays."""
     return exact_duplicates(_table(spark, base, "documents"))
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Passages of lines in every document that stand earlier in the corpus too."""
+    return repeated_chunks(_table(spark, base, "documents"))
