@@ -27,34 +27,36 @@ ROLLING_LINES = 2
 MEAN_LINES = 3
 
 
-def line_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[bytes]]]:
-    """Per text with a word: its place, and start and end line, words, hash and bytes of its chunks."""
+def _last_lines(lines: np.ndarray, words: np.ndarray, of_text: np.ndarray) -> np.ndarray:
+    """Marks the lines that end a chunk; of_text has the range of lines of each text."""
+    place = np.arange(len(lines)) - np.repeat(of_text[:-1], np.diff(of_text))
+    rolling = lines.copy()
+    for k in range(1, ROLLING_LINES):
+        here = np.flatnonzero(place >= k)
+        rolling[here] = mix(rolling[here] + lines[here - k] * np.uint64(2 * k + 1))
+    last = (rolling % np.uint64(MEAN_LINES) == 0) | (words >= LONG_WORDS)
+    last[:-1] |= words[1:] >= LONG_WORDS
+    last[of_text[1:][np.diff(of_text) > 0] - 1] = True
+    return last
+
+
+def line_chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+    """Chunks of some texts at a time: text, first and end line, words, hash, and bytes."""
     for part in chunks(texts):
         begin, end, of_text = part.runs(part.data != 0x0A)
+        if not len(begin):
+            continue
         words = part.words()[0]
-        count = np.searchsorted(words, end) - np.searchsorted(words, begin)
-        lines = part.hashes(begin, end)
+        words = np.searchsorted(words, end) - np.searchsorted(words, begin)
+        to = np.flatnonzero(_last_lines(part.hashes(begin, end), words, of_text))
+        at = np.append(0, to[:-1] + 1)
+        text = np.searchsorted(of_text, at, side="right") - 1
+        # Empty lines have numbers too, though no chunk begins or ends with one.
         breaks = np.append(0, np.cumsum(part.data == 0x0A))
-        for i in range(part.size):
-            a, b = int(of_text[i]), int(of_text[i + 1])
-            if a == b:
-                continue
-            own = lines[a:b]
-            rolling = own.copy()
-            for k in range(1, ROLLING_LINES):
-                rolling[k:] = mix(rolling[k:] + own[:-k] * np.uint64(2 * k + 1))
-            last = rolling % np.uint64(MEAN_LINES) == 0
-            long = count[a:b] >= LONG_WORDS
-            last |= long
-            last[:-1] |= long[1:]
-            last[-1] = True
-            to = np.flatnonzero(last) + 1
-            at = np.append(0, to[:-1])
-            number = breaks[begin[a:b]] - breaks[part.bounds[i]]  # empty lines count, but belong to no chunk
-            total = np.append(0, np.cumsum(count[a:b]))
-            pieces = [part.data[begin[a + x]:end[a + y - 1]].tobytes() for x, y in zip(at.tolist(), to.tolist())]
-            yield (part.first + i, number[at], number[to - 1] + 1, total[to] - total[at],
-                   part.hashes(begin[a + at], end[a + to - 1]), pieces)
+        number = lambda line: breaks[begin[line]] - breaks[part.bounds[text]]
+        total = np.append(0, np.cumsum(words))
+        yield (part.first + text, number(at), number(to) + 1, total[to + 1] - total[at], part.hashes(begin[at], end[to]),
+               np.array([part.data[x:y].tobytes() for x, y in zip(begin[at].tolist(), end[to].tolist())], dtype=object))
 
 
 def repeated_chunks(documents: DataFrame) -> DataFrame:
@@ -77,11 +79,11 @@ def repeated_chunks(documents: DataFrame) -> DataFrame:
             found = list(line_chunks(batch.column(2)))
             if not found:
                 continue
-            at = pa.array(np.repeat([f[0] for f in found], [len(f[1]) for f in found]))
-            start, end, words, key = (np.concatenate([f[k] for f in found]) for k in (1, 2, 3, 4))
+            at, start, end, words, key, chunk = (np.concatenate(column) for column in zip(*found))
+            at = pa.array(at)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(at), batch.column(1).take(at), pa.array(start), pa.array(end), pa.array(words),
-                 pa.array(key.view(np.int64)), pa.array([c for f in found for c in f[5]], pa.binary())], names=names)
+                 pa.array(key.view(np.int64)), pa.array(chunk, pa.binary())], names=names)
 
     rows = stored(documents.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id())
                   .select("row", "doc_id", F.col("text").cast("string"))
