@@ -21,7 +21,7 @@ def col(c: str | Column) -> Column:
 
 def utc_date(ts: str | Column) -> Column:
     """The UTC calendar date of a timestamp."""
-    days = F.floor(F.unix_micros(col(ts)) / F.lit(MICROS_PER_DAY)).cast("int")
+    days = F.floor(F.unix_seconds(col(ts)) / F.lit(86_400)).cast("int")
     return F.date_from_unix_date(days)
 
 
@@ -48,12 +48,12 @@ def seconds_between(later: str | Column, earlier: str | Column) -> Column:
 
 def epoch_ms(ts: str | Column) -> Column:
     """Whole milliseconds since 1970-01-01 UTC (floored)."""
-    return F.floor(F.unix_micros(col(ts)) / F.lit(1000)).cast("long")
+    return F.unix_millis(col(ts))
 
 
 def whole_second_ms(ts: str | Column) -> Column:
     """The timestamp truncated to whole seconds, as epoch milliseconds."""
-    return F.floor(F.unix_micros(col(ts)) / F.lit(MICROS_PER_SECOND)).cast("long") * F.lit(1000)
+    return F.unix_seconds(col(ts)) * F.lit(1000)
 
 
 def hours_since_epoch(ts: str | Column) -> Column:

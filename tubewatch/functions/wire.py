@@ -27,9 +27,9 @@ LINE_PATTERN = r"\A(?:" + _FIELD + r")(?:,(?:" + _FIELD + r"))*+\z"
 # Each field, anchored at the line start or just after a comma.
 FIELD_PATTERN = r"(?<=\A|,)(" + _FIELD + r")"
 
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
-_DIGITS = r"^[0-9]+$"
-_ISO_DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+_SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
+_DIGITS = r"\A[0-9]+\z"
+_ISO_DATE = r"\A([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
 # Largest |epoch ms| whose microseconds still fit a BIGINT.
 _MAX_EPOCH_MS = 9_223_372_036_854_775
 
@@ -68,7 +68,7 @@ def _long_or_null(s: Column) -> Column:
 
 
 def _epoch_ms_ok(ms: Column) -> Column:
-    return ms.isNotNull() & (F.abs(ms) <= F.lit(_MAX_EPOCH_MS))
+    return ms.isNotNull() & ms.between(-_MAX_EPOCH_MS, _MAX_EPOCH_MS)
 
 
 def strict_date(s: Column) -> Column:
@@ -156,7 +156,7 @@ def accepted_strict(value: Column) -> Column:
     return ok & _epoch_ms_ok(_long_or_null(_field(f, 6)))
 
 
-_COMPAT_SHAPE = r"^([^-]{4})-([^-]{1,2})-([\s\S]{1,2})$"
+_COMPAT_SHAPE = r"\A([^-]{4})-([^-]{1,2})-([\s\S]{1,2})\z"
 
 
 def parse_compat(df: DataFrame, value: str = "value") -> DataFrame:
