@@ -1,7 +1,7 @@
 """Landed API responses: one row per response, bodies decoded with declared schemas.
 
 Identical response rows count once.  A body is valid when it parses as JSON
-(``try_parse_json``); invalid bodies contribute nothing to decoded views and
+and holds nothing else; invalid bodies contribute nothing to decoded views and
 are reported by :func:`bad_bodies`.
 """
 
@@ -20,7 +20,14 @@ BODY_SCHEMAS = {
 
 
 def with_validity(responses: DataFrame) -> DataFrame:
-    return responses.withColumn("valid", F.try_parse_json(F.col("body")).isNotNull())
+    """Add ``valid``: the body is one JSON value.
+
+    Wrapped in brackets, such a body is an array of one element; text after the
+    value makes the array malformed or longer.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), "array<string>",
+                          {"allowNonNumericNumbers": "false"})
+    return responses.withColumn("valid", F.coalesce(F.size(wrapped) == 1, F.lit(False)))
 
 
 def distinct_responses(responses: DataFrame, endpoint: str | None = None) -> DataFrame:
