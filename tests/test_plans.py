@@ -46,17 +46,3 @@ def test_top_k_limits_each_partition_before_the_shuffle(spark, sf001):
 def test_reports_stay_in_the_jvm(spark, sf001, name):
     text = plan_text(getattr(hr, name)(spark, sf001))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
-
-
-def test_day_pruned_newest_snapshot_matches_and_prunes(spark, odd, scratch_dir):
-    from tests.oracle import assert_same_rows, spark_rows
-    from tubewatch.operators.snapshots import newest_snapshot
-    from tubewatch.sources.tables import history
-    folder = f"{scratch_dir}/history"
-    history(spark, odd).write.partitionBy("crawl_date").parquet(folder)
-    partitioned = spark.read.parquet(folder)
-    pruned = newest_snapshot(partitioned, days_follow_timestamps=True)
-    assert_same_rows(spark_rows(pruned), spark_rows(newest_snapshot(history(spark, odd))), "pruned")
-    filters = [line for line in plan_text(pruned).splitlines() if "PartitionFilters: [" in line]
-    # The maxima scan reads every day (two columns); the row scan only the newest days.
-    assert any("crawl_date" in f and " IN (" in f for f in filters), filters

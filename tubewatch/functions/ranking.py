@@ -1,4 +1,4 @@
-"""Distributed ranking and guarded broadcasts.
+"""Distributed ranking.
 
 A window with no ``partitionBy`` moves every row into one task.  The global
 rank here never does: rank = 1 + (rows with a strictly greater value), and
@@ -13,41 +13,17 @@ that count is assembled from
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows.
-
-    Above the bound the frame is returned as is and the planner (with AQE's
-    runtime statistics) picks a shuffle join instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-# Up to this many distinct values are ranked in a single small window.
-MAX_SINGLE_TASK_VALUES = 100_000
-
-
-def greater_count_rank(df: DataFrame, value: str, out: str, buckets: int = 256,
-                       max_single_task_values: int = MAX_SINGLE_TASK_VALUES) -> DataFrame:
+def greater_count_rank(df: DataFrame, value: str, out: str, buckets: int = 256) -> DataFrame:
     """Add ``out`` = 1 + number of rows of ``df`` with strictly greater ``value``.
 
     Rows with NULL ``value`` must be removed by the caller.  Equal values share
     a rank and the next rank skips, like SQL ``RANK() OVER (ORDER BY value DESC)``.
-    When the distinct values are checked to number at most
-    ``max_single_task_values`` they are ranked in one window; above that the
-    bucketed prefix sums below keep every task bounded.
     """
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    if counts.limit(max_single_task_values + 1).count() <= max_single_task_values:
-        before = Window.orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
-        ranked_values = counts.select(
-            value, (F.lit(1) + F.coalesce(F.sum("_n").over(before), F.lit(0))).cast("int").alias(out))
-        return df.join(F.broadcast(ranked_values), value)
     probs = [i / buckets for i in range(1, buckets)]
     # Split points: a bounded list (buckets - 1 values) from a quantile sketch.
     splits = sorted(set(v for v in counts.approxQuantile(value, probs, 0.001) if v is not None))
@@ -72,18 +48,3 @@ def greater_count_rank(df: DataFrame, value: str, out: str, buckets: int = 256,
                      .select(value, (F.lit(1) + F.col("_offset") + F.col("_greater_in_bucket"))
                              .cast("int").alias(out)))
     return df.join(ranked_values, value)
-
-
-def spread_thin_input(df: DataFrame) -> DataFrame:
-    """Repartition an input that was scanned into fewer partitions than cores.
-
-    A large, well-partitioned source (many files, many topic partitions) is
-    returned untouched; a single small file is spread so that expensive
-    per-row work (such as parsing) runs on every core.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        scanned = df.rdd.getNumPartitions()
-    except PySparkException:
-        return df  # a Spark Connect session exposes no partition counts
-    return df.repartition(target) if scanned < target else df

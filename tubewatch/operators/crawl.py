@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tubewatch.functions import timecols as tc
-from tubewatch.functions.ranking import broadcast_if_small
 from tubewatch.functions.shipping import ship_by_value
 from tubewatch.functions.text import loose_name
 from tubewatch.functions.wire import digits_to_long
@@ -23,9 +22,6 @@ from tubewatch.sources import responses as rs
 
 ship_by_value(sys.modules[__name__])
 
-# Watchlists are hand-kept lists of names; above this many rows they are
-# joined with a shuffle instead of being broadcast.
-MAX_BROADCAST_NAMES = 100_000
 DETAIL_BATCH = 50
 
 
@@ -57,7 +53,7 @@ def active_names(watchlist: DataFrame) -> DataFrame:
 
 def uploads_playlist(api: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Per crawl and watched name: the first exactly matching channel and its playlist."""
-    names = broadcast_if_small(active_names(watchlist), MAX_BROADCAST_NAMES)
+    names = active_names(watchlist)
     it = rs.items(api, "channels")
     matches = it.join(names, F.col("item.snippet.title") == F.col("channel_name"))
     first = matches.groupBy("crawl_id", "channel_name").agg(
@@ -216,8 +212,7 @@ def watchlist_matches(api: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Per watchlist name: distinct channels matching exactly and loosely, over all crawls."""
     names = watchlist.groupBy("channel_name").agg(
         F.coalesce(F.bool_or("active"), F.lit(False)).alias("active"))
-    names = broadcast_if_small(names.withColumn("_loose", loose_name(F.col("channel_name"))),
-                               MAX_BROADCAST_NAMES)
+    names = names.withColumn("_loose", loose_name(F.col("channel_name")))
     channels = rs.items(api, "channels").select(F.col("item.id").alias("id"),
                                                 F.col("item.snippet.title").alias("title")).distinct()
     channels = channels.withColumn("_loose", loose_name(F.col("title")))
