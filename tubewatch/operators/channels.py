@@ -80,11 +80,11 @@ def crawl_cadence_report(history: DataFrame) -> DataFrame:
 def stale_channels(history: DataFrame, max_lag_hours: int = 48) -> DataFrame:
     """Channels whose newest crawl lags the history's newest crawl by over max_lag_hours."""
     per_channel = snapshot_rows(history).groupBy("channel_id").agg(F.max("timestamp").alias("last_crawl"))
-    newest = per_channel.agg(F.max("last_crawl").alias("t")).first()["t"]
+    newest = per_channel.agg(F.max(F.unix_micros("last_crawl")).alias("t")).first()["t"]
     if newest is None:
         return per_channel.select("channel_id", "last_crawl", F.lit(None).cast("double").alias("hours_behind")) \
             .where(F.lit(False))
-    t = F.lit(newest)
+    t = F.timestamp_micros(F.lit(newest))
     cut = F.timestamp_micros(F.unix_micros(t) - F.lit(max_lag_hours * tc.MICROS_PER_HOUR))
     return per_channel.where(F.col("last_crawl") < cut) \
         .select("channel_id", "last_crawl", tc.hours_between(t, "last_crawl").alias("hours_behind"))

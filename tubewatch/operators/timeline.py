@@ -108,12 +108,12 @@ def daily_video_views(history: DataFrame) -> DataFrame:
     video from its next crawl day, so no video-by-day cross product is built.
     """
     rows = _keyed(history).where(F.col("views").isNotNull())
-    last_day = rows.agg(F.max(tc.utc_date("timestamp")).alias("d")).first()["d"]
+    last_day = rows.agg(F.max(F.unix_date(tc.utc_date("timestamp"))).alias("d")).first()["d"]
     per_day = rows.groupBy("video_id", tc.utc_date("timestamp").alias("day")) \
         .agg(F.max(F.struct("timestamp", "views")).alias("_last"))
     w = Window.partitionBy("video_id").orderBy("day")
     spans = per_day.withColumn("_next", F.lead("day").over(w))
-    end = F.coalesce(F.date_sub(F.col("_next"), 1), F.lit(last_day))
+    end = F.coalesce(F.date_sub(F.col("_next"), 1), F.date_from_unix_date(F.lit(last_day).cast("int")))
     return spans.select("video_id", F.explode(F.sequence("day", end)).alias("day"),
                         F.col("_last.timestamp").alias("as_of"), F.col("_last.views").alias("views"))
 
@@ -152,12 +152,11 @@ def trending_videos(history: DataFrame, n: int = 20, window_hours: int = 24) ->
     aggregate, and the final top n is a distributed take-ordered.
     """
     rows = _keyed(history).where(F.col("views").isNotNull())
-    newest = rows.agg(F.max("timestamp").alias("t")).first()["t"]
+    newest = rows.agg(F.max(F.unix_micros("timestamp")).alias("t")).first()["t"]
     if newest is None:
         return rows.sparkSession.createDataFrame(
             [], "rank INT, video_id STRING, views_now BIGINT, views_before BIGINT, gain BIGINT")
-    t_us = F.unix_micros(F.lit(newest))
-    cut = F.timestamp_micros(t_us - F.lit(window_hours * tc.MICROS_PER_HOUR))
+    cut = F.timestamp_micros(F.lit(newest) - F.lit(window_hours * tc.MICROS_PER_HOUR))
     per_video = rows.groupBy("video_id").agg(
         F.max(F.struct("timestamp", "views")).alias("_now"),
         F.max(F.when(F.col("timestamp") <= cut, F.struct("timestamp", "views"))).alias("_before"),
