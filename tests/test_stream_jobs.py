@@ -57,7 +57,7 @@ def test_stateful_jobs_over_many_batches(spark, odd, scratch_dir):
 
     table = "summary_multi"
     stream = refresh.history_stream(spark, folder, max_files_per_trigger=1)
-    drain([refresh.start_summary_refresh(spark, stream, lambda: spark.read.parquet(folder), table,
+    drain([refresh.start_summary_refresh(spark, stream, table,
                                          f"{scratch_dir}/summary", f"{scratch_dir}/cp3", available_now=True)])
     got = spark.table(table)
     assert_same_rows(spark_rows(got), duck_rows(duck(odd), sj.REFRESH_CHANNEL_SUMMARY_SQL, got.columns), "summary")

@@ -17,11 +17,10 @@ from tubewatch.plans.history_reports import NEWEST_SNAPSHOT_CTE
 from tubewatch.schemas import HISTORY_COLUMNS
 from tubewatch.session import run_folder
 from tubewatch.sources import catalog
-from tubewatch.sources.tables import history
+from tubewatch.sources.tables import history, table_path
 from tubewatch.streaming import changelog, refresh, state
 from tubewatch.streaming.ingest import drain
 
-HISTORY_FILE = "video_history.parquet"
 DEFAULT_SQL = "SELECT index, title FROM videos"
 
 
@@ -43,7 +42,7 @@ def title_index(spark: SparkSession, base: str) -> DataFrame:
 def refresh_title_index(spark: SparkSession, base: str) -> DataFrame:
     """Maintain the (index, title) result table as the history grows; returns it."""
     root = run_folder(spark, "title-index")
-    q = refresh.start_title_index(refresh.history_stream(spark, base, HISTORY_FILE), f"{root}/result",
+    q = refresh.start_title_index(refresh.history_stream(spark, table_path(base, "video_history")), f"{root}/result",
                                   f"{root}/checkpoint", available_now=True)
     drain([q])
     return spark.read.parquet(f"{root}/result").select("index", "title")
@@ -53,8 +52,8 @@ def refresh_channel_summary(spark: SparkSession, base: str) -> DataFrame:
     """Maintain the per-channel newest-snapshot summary table; returns it."""
     root = run_folder(spark, "summary")
     table = _table_name("channel_summary")
-    q = refresh.start_summary_refresh(spark, refresh.history_stream(spark, base, HISTORY_FILE),
-                                      lambda: history(spark, base), table, f"{root}/versions",
+    q = refresh.start_summary_refresh(spark, refresh.history_stream(spark, table_path(base, "video_history")),
+                                      table, f"{root}/versions",
                                       f"{root}/checkpoint", available_now=True)
     drain([q])
     return spark.table(table)
@@ -64,7 +63,7 @@ def current_video_state_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Maintain each video's newest row by merging history batches; returns the table."""
     root = run_folder(spark, "video-state")
     table = _table_name("video_state")
-    q = refresh.start_video_state_upsert(spark, refresh.history_stream(spark, base, HISTORY_FILE), table,
+    q = refresh.start_video_state_upsert(spark, refresh.history_stream(spark, table_path(base, "video_history")), table,
                                          f"{root}/versions", f"{root}/checkpoint", available_now=True)
     drain([q])
     return spark.table(table)
@@ -73,7 +72,7 @@ def current_video_state_upsert(spark: SparkSession, base: str) -> DataFrame:
 def streaming_channel_totals(spark: SparkSession, base: str) -> DataFrame:
     """Stateful per-channel newest-snapshot totals over the history stream."""
     root = run_folder(spark, "channel-totals")
-    updates = state.channel_totals_updates(refresh.history_stream(spark, base, HISTORY_FILE))
+    updates = state.channel_totals_updates(refresh.history_stream(spark, table_path(base, "video_history")))
     drain([changelog.start_changelog(updates, root, f"{root}/checkpoint")])
     buckets = changelog.latest_values(spark, root, ["channel_id", "bucket"],
                                       ["snapshot_us", "videos", "total_views", "views_known"])
@@ -83,7 +82,7 @@ def streaming_channel_totals(spark: SparkSession, base: str) -> DataFrame:
 def crawls_per_hour(spark: SparkSession, base: str) -> DataFrame:
     """Streaming count of crawls and rows per channel and UTC hour."""
     root = run_folder(spark, "crawls-per-hour")
-    updates = state.crawls_per_hour_updates(refresh.history_stream(spark, base, HISTORY_FILE))
+    updates = state.crawls_per_hour_updates(refresh.history_stream(spark, table_path(base, "video_history")))
     drain([changelog.start_changelog(updates, root, f"{root}/checkpoint")])
     return changelog.latest_values(spark, root, ["channel_id", "window_start"],
                                    ["window_end", "snapshots", "rows"])

@@ -7,6 +7,8 @@ see either the old or the new version, never a partial write.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -48,6 +50,27 @@ def publish_version(spark: SparkSession, df: DataFrame, name: str, version_path:
     register_table(spark, name, version_path, partitioned=bool(partition_by))
 
 
+class Versions:
+    """Versions of one derived table, each attempt to write one in a folder of its own.
+
+    A batch that runs again never writes where the table is read from.  The
+    version before the current one stays for readers that are still at it;
+    older ones written by this object are removed.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, root: str):
+        self.spark, self.name, self.root = spark, name, root
+        self.written: list[str] = []
+
+    def publish(self, df: DataFrame, batch_id: int) -> None:
+        path = f"{self.root}/v{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        publish_version(self.spark, df, self.name, path)
+        self.written.append(path)
+        while len(self.written) > 2:
+            old = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.written.pop(0))
+            old.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+
+
 def register_history(spark: SparkSession, database: str, history_path: str, result_path: str) -> None:
     """Register the history as ``<database>.videos`` and the result as ``<database>.result``."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")

@@ -21,6 +21,17 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(spark: SparkSession, path: str) -> str:
+    """The path under which a file stream reads a table.
+
+    A folder is read as it is, with its partitions.  A table of a single file
+    has to be named by a pattern, which a stream lists like a folder.
+    """
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return f"{path[:-1]}[{path[-1]}]" if files.exists(place) and files.getFileStatus(place).isFile() else path
+
+
 def read_table(spark: SparkSession, base: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
     """Read one Parquet table of folder ``base`` with its declared schema."""

@@ -55,8 +55,7 @@ def start_pipeline(spark: SparkSession, topic: Topic, root: str, summary_table:
         refresh.history_stream(spark, history_path), layout.title_index,
         f"{layout.checkpoints}/title_index", available_now=available_now))
     queries.append(refresh.start_summary_refresh(
-        spark, refresh.history_stream(spark, history_path), lambda: ingest.read_history(spark, history_path),
-        summary_table, layout.summary_versions, f"{layout.checkpoints}/channel_summary",
+        spark, refresh.history_stream(spark, history_path), summary_table, layout.summary_versions, f"{layout.checkpoints}/channel_summary",
         available_now=available_now))
     if available_now:
         ingest.drain(queries)

@@ -11,7 +11,7 @@ before recording is repeated in full (at-least-once), never lost.
 from __future__ import annotations
 
 import uuid
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +25,11 @@ OUTBOX_SCHEMA = "path STRING, modified_at TIMESTAMP, line_no INT, value STRING"
 
 def relative_path(file_path: F.Column, folder: str) -> F.Column:
     """A file URI made relative to ``folder``."""
-    root = urlparse(folder).path.rstrip("/") if "://" in folder or folder.startswith("file:") else folder.rstrip("/")
-    return F.regexp_extract(file_path, r"^.*?\Q" + root + r"\E/(.*)$", 1)
+    uri = "://" in folder or folder.startswith("file:")
+    root = (unquote(urlparse(folder).path) if uri else folder).rstrip("/")
+    # File paths come percent-encoded, but a plus sign in them is itself.
+    plain = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
+    return F.regexp_extract(plain, r"(?s)\A.*?\Q" + root + r"\E/(.*)\z", 1)
 
 
 def data_lines(versions: DataFrame) -> DataFrame:
@@ -41,8 +44,10 @@ def poll_snapshot_folder(spark: SparkSession, folder: str, outbox: str, topic: t
     try:
         done = spark.read.schema(OUTBOX_SCHEMA).parquet(outbox).select("path", "modified_at").distinct()
         versions = versions.join(done, ["path", "modified_at"], "left_anti")
-    except AnalysisException:
-        pass  # no outbox yet: this is the first poll
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # No outbox yet: this is the first poll.
     lines = data_lines(versions).checkpoint()
     ordered = lines.repartition("path", "modified_at").sortWithinPartitions("path", "modified_at", "line_no")
     topic_io.publish(ordered, topic)

@@ -3,37 +3,33 @@
 * The title index (``SELECT index, title FROM videos``) is row-wise, so it is
   maintained by appending: a file sink whose commit log means readers only
   ever see whole micro-batches.
-* The channel summary is recomputed only for channels touched by a batch,
-  reading only the history rows at each touched channel's newest time
-  (partition-pruned by ``crawl_date`` when the history is partitioned), and
-  swapped in as a new table version.
+* The channel summary comes from a small table of the rows at each channel's
+  newest time, into which every batch is folded; both are swapped in as new
+  table versions.  A batch that runs again changes nothing.
 * The per-video current state is merged batch by batch into a new version.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tubewatch import schemas
-from tubewatch.functions import timecols as tc
-from tubewatch.operators.snapshots import snapshot_rows
+from tubewatch.operators.snapshots import channel_summary, newest_snapshot
 from tubewatch.sources import catalog
+from tubewatch.sources.tables import stream_path
 from tubewatch.streaming.state import merge_video_state
 
 
-def history_stream(spark: SparkSession, folder: str, file_filter: str | None = None,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """The history folder as a stream of newly committed files."""
+SUMMARY_COLUMNS = ["channel_id", "snapshot_time", "videos", "total_views", "total_likes", "total_comments"]
+
+
+def history_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The history, a folder or a single file, as a stream of newly committed files."""
     reader = spark.readStream.schema(schemas.HISTORY)
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(stream_path(spark, folder))
 
 
 def title_index(history: DataFrame) -> DataFrame:
@@ -53,49 +49,23 @@ def start_title_index(history: DataFrame, result_path: str, checkpoint: str,
     return _trigger(writer, available_now, interval).start()
 
 
-def refresh_summary(spark: SparkSession, batch: DataFrame, history: DataFrame, table: str,
-                    version_path: str) -> None:
-    """Fold one batch of new history rows into the summary table ``table``.
+def start_summary_refresh(spark: SparkSession, history: DataFrame, table: str, root: str, checkpoint: str,
+                          available_now: bool = False, interval: str = "2 seconds") -> StreamingQuery:
+    """Refresh the summary table after every history micro-batch.
 
-    Only channels present in the batch are recomputed.  A channel's newest
-    time is the later of its stored snapshot time and the batch's newest,
-    and only history rows at that time are read.
+    A second table, ``<table>_rows``, holds the distinct rows at each channel's
+    newest time.  A batch is folded into it, so the history isn't read again.
     """
-    touched = snapshot_rows(batch).groupBy("channel_id").agg(F.max("timestamp").alias("_batch_newest"))
-    current = spark.table(table) if spark.catalog.tableExists(table) else None
-    if current is not None:
-        touched = touched.join(current.select("channel_id", F.col("snapshot_time").alias("_old")),
-                               "channel_id", "left") \
-            .select("channel_id", F.greatest("_batch_newest", "_old").alias("_newest"))
-    else:
-        touched = touched.select("channel_id", F.col("_batch_newest").alias("_newest"))
-    touched = touched.checkpoint()
-    days = [r["d"] for r in touched.select(tc.utc_date("_newest").alias("d")).distinct().collect()]
-    rows = snapshot_rows(history)
-    if days:
-        # A pushed-down partition filter: only the days holding a newest snapshot are read.
-        rows = rows.where(F.col("crawl_date").isin(days) | F.col("crawl_date").isNull())
-    at_newest = rows.join(touched.withColumnRenamed("channel_id", "_cid"),
-                          (F.col("channel_id") == F.col("_cid")) & (F.col("timestamp") == F.col("_newest")),
-                          "left_semi").dropDuplicates()
-    fresh = at_newest.groupBy("channel_id").agg(
-        F.max("timestamp").alias("snapshot_time"),
-        F.count(F.lit(1)).alias("videos"),
-        F.sum("views").alias("total_views"),
-        F.sum("likes").alias("total_likes"),
-        F.sum("comments").alias("total_comments"))
-    merged = fresh if current is None else \
-        current.join(touched.select("channel_id"), "channel_id", "left_anti").unionByName(fresh)
-    catalog.publish_version(spark, merged, table, version_path)
-
-
-def start_summary_refresh(spark: SparkSession, history: DataFrame, read_history: Callable[[], DataFrame],
-                          table: str, root: str, checkpoint: str, available_now: bool = False,
-                          interval: str = "2 seconds") -> StreamingQuery:
-    """Refresh the summary table after every history micro-batch."""
+    rows_table = f"{table}_rows"
+    rows_versions = catalog.Versions(spark, rows_table, f"{root}/rows")
+    versions = catalog.Versions(spark, table, f"{root}/summary")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        refresh_summary(spark, batch, read_history(), table, f"{root}/v{batch_id:012d}")
+        rows = batch.select(*schemas.HISTORY_COLUMNS)
+        if spark.catalog.tableExists(rows_table):
+            rows = rows.unionByName(spark.table(rows_table).select(*schemas.HISTORY_COLUMNS))
+        rows_versions.publish(newest_snapshot(rows), batch_id)
+        versions.publish(channel_summary(spark.table(rows_table)).select(*SUMMARY_COLUMNS), batch_id)
 
     writer = history.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
@@ -105,9 +75,11 @@ def start_video_state_upsert(spark: SparkSession, history: DataFrame, table: str
                              available_now: bool = False, interval: str = "2 seconds") -> StreamingQuery:
     """Merge each history micro-batch into the per-video current-state table."""
 
+    versions = catalog.Versions(spark, table, root)
+
     def each(batch: DataFrame, batch_id: int) -> None:
         current = spark.table(table) if spark.catalog.tableExists(table) else None
-        catalog.publish_version(spark, merge_video_state(current, batch), table, f"{root}/v{batch_id:012d}")
+        versions.publish(merge_video_state(current, batch), batch_id)
 
     writer = history.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()

@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tubewatch.functions.ranking import broadcast_if_small
 from tubewatch.functions.shipping import ship_by_value
 from tubewatch.schemas import HISTORY_COLUMNS
 
@@ -102,10 +101,6 @@ def crawls_per_hour_updates(history_stream: DataFrame) -> DataFrame:
                       "snapshots", "rows")
 
 
-# Touched-video lists up to this size are broadcast into the anti-join.
-MAX_BROADCAST_TOUCHED = 5_000_000
-
-
 def newest_per_video(rows: DataFrame) -> DataFrame:
     """Each video's newest row: by timestamp, then views, likes, comments,
     index, title, NULL lowest.  Commutative, so input order never matters."""
@@ -127,7 +122,7 @@ def merge_video_state(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     if current is None:
         return newest_per_video(rows)
     current = current.select(*HISTORY_COLUMNS)
-    touched = broadcast_if_small(rows.select("video_id").distinct(), MAX_BROADCAST_TOUCHED)
+    touched = rows.select("video_id").distinct()
     untouched = current.join(touched, "video_id", "left_anti")
     changed = newest_per_video(current.join(touched, "video_id", "left_semi").unionByName(rows))
     return untouched.unionByName(changed)
