@@ -38,7 +38,7 @@ from tubewatch.llm.words import LOWER_ASCII, chunks, mix, word_shingles
 WIDTH = 5
 PERCENT = 80
 #: Part of the hash range that the elimination counts.
-LOWER_PART = 0.4
+LOWER_PART = 0.35
 TASK_SHINGLES = 3_000_000
 BLOCK_SETS = 512
 
@@ -80,6 +80,19 @@ def _run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.zeros(0, np.int64)
 
 
+def _packed(part: np.ndarray, owner: np.ndarray, keys: np.ndarray, shingles: np.ndarray, *more: np.ndarray) -> list[tuple]:
+    """A row for each part: its number, shingles, their sets with a count each, and more data."""
+    order = np.argsort(part.astype(np.int64) * len(keys) + owner, kind="stable")
+    part, owner, shingles, more = part[order], owner[order], shingles[order], [m[order] for m in more]
+    edges = np.append(_run_starts(part), len(part)).tolist()
+    rows = []
+    for a, b in zip(edges[:-1], edges[1:]):
+        begin = _run_starts(owner[a:b])
+        rows.append((int(part[a]), _short(shingles[a:b]), keys[owner[a:b][begin]].tobytes(),
+                     np.diff(np.append(begin, b - a)).astype(np.uint32).tobytes(), *(m[a:b].tobytes() for m in more)))
+    return rows
+
+
 _SIGNED = "set_key long, shared long, bucket int, shingles binary, owners binary, counts binary"
 
 
@@ -93,44 +106,48 @@ def _blocks(shingles: np.ndarray, owner: np.ndarray, keys: np.ndarray, buckets:
     extra = np.bincount(owner[nth >= 2], minlength=len(keys))
     shingles, owner = shingles[nth < 2], owner[nth < 2]
     bucket = (shingles >> _U64(32)) * _U64(buckets) // _U64(top)
-    order = np.argsort(bucket.astype(np.int64) * len(keys) + owner, kind="stable")
-    shingles, owner, bucket = shingles[order], owner[order], bucket[order]
-    rows = []
-    edges = np.append(_run_starts(bucket), len(bucket))
-    for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
-        begin = _run_starts(owner[a:b])
-        rows.append((int(bucket[a]), _short(shingles[a:b]), keys[owner[a:b][begin]].tobytes(),
-                     np.diff(np.append(begin, b - a)).astype(np.uint32).tobytes()))
-    return extra, rows
+    return extra, _packed(bucket, owner, keys, shingles)
 
 
-def _read_blocks(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles and the key of the set that each is from, in order of shingles."""
+def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles, and the key of the set that each is from."""
     shingles, owners = [], []
     for data, keys, counts in zip(*(table[c].to_pylist() for c in ("shingles", "owners", "counts"))):
         shingles.append(_long(data))
         owners.append(np.repeat(np.frombuffer(keys, np.int64), np.frombuffer(counts, np.uint32)))
-    shingles, owners = np.concatenate(shingles), np.concatenate(owners)
+    return np.concatenate(shingles), np.concatenate(owners)
+
+
+def _by_shingle(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Shingles in order, their sets, and where each shingle begins and how often it is there."""
+    shingles, owners = _unpacked(table)
     order = np.argsort(shingles, kind="stable")
-    return shingles[order], owners[order]
+    shingles, owners = shingles[order], owners[order]
+    begin = _run_starts(shingles)
+    return shingles, owners, begin, np.diff(np.append(begin, len(shingles)))
 
 
-def _summed(keys: np.ndarray, schema: pa.Schema) -> pa.Table:
-    keys, counts = np.unique(keys, return_counts=True)
-    return pa.table([pa.array(keys), pa.array(counts)], schema=schema)
+def _count_shared(buckets: int):
+    """Per set, how many of its shingles here are in another set too; a row for each home of sets."""
+    schema = pa.schema([("home", pa.int64()), ("owners", pa.binary()), ("counts", pa.binary())])
 
+    def count(table: pa.Table) -> pa.Table:
+        _, owners, begin, length = _by_shingle(table)
+        other = owners != np.repeat(owners[begin], length)
+        keys, counts = np.unique(owners[np.repeat(np.logical_or.reduceat(other, begin), length)], return_counts=True)
+        order = np.argsort(keys % buckets, kind="stable")
+        keys, counts = keys[order], counts[order]
+        edges = np.append(_run_starts(keys % buckets), len(keys)).tolist()
+        rows = [(int(keys[a] % buckets), keys[a:b].tobytes(), counts[a:b].tobytes()) for a, b in zip(edges[:-1], edges[1:])]
+        return pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [()] * 3, schema)], schema=schema)
 
-_COUNTS = pa.schema([("set_key", pa.int64()), ("shared", pa.int64())])
+    return count
 
 
-def _count_shared(table: pa.Table) -> pa.Table:
-    """Per set, how many of its shingles here are in another set too."""
-    shingles, owners = _read_blocks(table)
-    begin = _run_starts(shingles)
-    length = np.diff(np.append(begin, len(shingles)))
-    other = owners != np.repeat(owners[begin], length)
-    shared = np.repeat(np.logical_or.reduceat(other, begin), length)
-    return _summed(owners[shared], _COUNTS)
+def _sum_shared(table: pa.Table) -> pa.Table:
+    keys, counts = (np.concatenate([np.frombuffer(x, np.int64) for x in table[c].to_pylist()]) for c in ("owners", "counts"))
+    keys, at = np.unique(keys, return_inverse=True)
+    return pa.table([pa.array(keys), pa.array(np.bincount(at, counts).astype(np.int64))], names=["set_key", "shared"])
 
 
 def _signatures(documents: DataFrame, width: int, buckets: int) -> DataFrame:
@@ -190,36 +207,24 @@ def _ranked_blocks(sets: DataFrame, buckets: int) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            keys = batch.column(0).to_numpy()
-            own = [np.frombuffer(s, _U64) for s in batch.column(1).to_pylist()]
-            owner = np.repeat(np.arange(len(keys)), [len(s) for s in own])
+            own = [_long(s) for s in batch.column(1).to_pylist()]
+            owner = np.repeat(np.arange(len(own)), [len(s) for s in own])
             shingles = np.concatenate(own)
-            bucket = ((shingles >> _U64(32)) * _U64(buckets) >> _U64(32)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            edges = np.append(_run_starts(bucket[order]), len(order))
-            rows = [(int(bucket[order[a]]), shingles[order[a:b]].tobytes(), keys[owner[order[a:b]]].tobytes())
-                    for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["bucket", "shingles", "owners"])
+            rows = _packed((shingles >> _U64(32)) * _U64(buckets) >> _U64(32), owner, batch.column(0).to_numpy(), shingles)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["bucket", "shingles", "owners", "counts"])
 
     def count(table: pa.Table) -> pa.Table:
-        shingles = np.concatenate([np.frombuffer(x, _U64) for x in table["shingles"].to_pylist()])
-        owners = np.concatenate([np.frombuffer(x, np.int64) for x in table["owners"].to_pylist()])
-        order = np.argsort(shingles, kind="stable")
-        shingles, owners = shingles[order], owners[order]
-        begin = _run_starts(shingles)
-        length = np.diff(np.append(begin, len(shingles)))
+        shingles, owners, _, length = _by_shingle(table)
         many = np.repeat(length, length)
         shingles, owners, many = shingles[many > 1], owners[many > 1], many[many > 1]
-        home = owners % buckets
-        order = np.argsort(home, kind="stable")
-        edges = np.append(_run_starts(home[order]), len(order))
-        rows = [(int(home[order[a]]), shingles[order[a:b]].tobytes(), owners[order[a:b]].tobytes(), many[order[a:b]].tobytes())
-                for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 4, [pa.int64(), *[pa.binary()] * 3])],
-                        names=["home", "shingles", "owners", "many"])
+        keys, owner = np.unique(owners, return_inverse=True)
+        rows = _packed(owners % buckets, owner, keys, shingles, many.astype(np.uint32)) if len(keys) else []
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5, [pa.int64(), *[pa.binary()] * 4])],
+                        names=["home", "shingles", "owners", "counts", "many"])
 
-    return (sets.select("set_key", "shingles").mapInArrow(split, "bucket long, shingles binary, owners binary")
-            .groupBy("bucket").applyInArrow(count, "home long, shingles binary, owners binary, many binary"))
+    packed = "shingles binary, owners binary, counts binary"
+    return (sets.select("set_key", "shingles").mapInArrow(split, f"bucket long, {packed}")
+            .groupBy("bucket").applyInArrow(count, f"home long, {packed}, many binary"))
 
 
 def _candidates(sets: DataFrame, percent: int, buckets: int) -> DataFrame:
@@ -229,9 +234,8 @@ def _candidates(sets: DataFrame, percent: int, buckets: int) -> DataFrame:
         schema = pa.schema([("shingle", pa.int64()), ("set_key", pa.int64())])
         if not left.num_rows or not right.num_rows:
             return schema.empty_table()
-        shingles = np.concatenate([np.frombuffer(x, _U64) for x in left["shingles"].to_pylist()])
-        owners = np.concatenate([np.frombuffer(x, np.int64) for x in left["owners"].to_pylist()])
-        many = np.concatenate([np.frombuffer(x, np.int64) for x in left["many"].to_pylist()])
+        shingles, owners = _unpacked(left)
+        many = np.concatenate([np.frombuffer(x, np.uint32) for x in left["many"].to_pylist()])
         keys, sizes = right["set_key"].to_numpy(), right["size"].to_numpy()
         order = np.lexsort((shingles, many, owners))
         shingles, owners = shingles[order], owners[order]
@@ -318,7 +322,7 @@ def _link_cell(percent: int):
                 i = int(root[i])
             return i
 
-        for i, others in linked([np.frombuffer(s, _U64) for s in table["shingles"].to_pylist()], percent):
+        for i, others in linked([_long(s) for s in table["shingles"].to_pylist()], percent):
             if two:
                 others = others[side[others] != side[i]]
             links[i] = copies[others].sum()
@@ -363,7 +367,8 @@ def jaccard_components(documents: DataFrame, width: int = WIDTH, percent: int =
     signed = stored(_signatures(documents, width, buckets), "signatures")
     members = signed.where("size IS NOT NULL").select("doc_id", "text_key", "size", "low_size", "set_key")
     counted = (signed.where("bucket IS NOT NULL").select("bucket", "shingles", "owners", "counts")
-               .groupBy("bucket").applyInArrow(_count_shared, "set_key long, shared long")
+               .groupBy("bucket").applyInArrow(_count_shared(buckets), "home long, owners binary, counts binary")
+               .groupBy("home").applyInArrow(_sum_shared, "set_key long, shared long")
                .union(signed.where("shared IS NOT NULL").select("set_key", "shared"))
                .groupBy("set_key").agg(F.sum("shared").alias("shared")))
     distinct = stored(
@@ -381,7 +386,7 @@ def jaccard_components(documents: DataFrame, width: int = WIDTH, percent: int =
             sets = list(shingle_sets(batch.column(2), width))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([s.tobytes() for s in sets], pa.binary())], names=["set_key", "copies", "size", "shingles"])
+                 pa.array([_short(s) for s in sets], pa.binary())], names=["set_key", "copies", "size", "shingles"])
 
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     sets = stored(

@@ -129,7 +129,8 @@ def train(texts: pa.Array, label: np.ndarray, steps: int = 100, penalty: float =
     """Fit the field by its likelihood; each text weighs the same within its label."""
     found = [_features(part) for part in chunks(texts)]
     if not found:
-        return Field(np.zeros((1, 3)), np.zeros((2, 2)))
+        blank = _features(next(chunks(pa.array([""]))))[0]
+        return Field(np.zeros((_spread(blank).shape[1], 3)), np.zeros((2, 2)))
     plain = np.concatenate([f[0] for f in found])
     count = np.concatenate([np.diff(f[2]) for f in found])
     of_text = np.append(0, np.cumsum(count))
