@@ -14,7 +14,7 @@ reaches a threshold.  The join runs in three steps, none of them approximate:
    size.  The overlaps of one set with all others are counted from the lists;
    the next set is the one most similar to it, whose overlaps follow from the
    computed ones by the lists of the shingles in which the two differ.  Large
-   groups are split into blocks of bounded size that meet pairwise.
+   groups are split by set size, then into blocks that meet pairwise.
 
 Shingles travel as sorted binary blocks by range of hash, one row per task and
 range, instead of a row each.  A task sends at most two owners of a shingle and
@@ -24,6 +24,7 @@ costs no more than a rare one.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,11 +39,12 @@ from tubewatch.llm.words import LOWER_ASCII, chunks, mix, word_shingles
 WIDTH = 5
 PERCENT = 80
 #: Part of the hash range that the elimination counts.
-LOWER_PART = 0.35
-TASK_SHINGLES = 3_000_000
-BLOCK_SETS = 512
+LOWER_PART = 0.5
+TASK_SHINGLES = 1_000_000
+BLOCK_SETS = 4096
 
 _U64 = np.uint64
+_LOWER = _U64(int(2**32 * LOWER_PART) << 32)
 
 
 def least_overlap(size: np.ndarray, percent: int) -> np.ndarray:
@@ -72,7 +74,7 @@ def _short(shingles: np.ndarray) -> bytes:
 
 def _long(data: bytes) -> np.ndarray:
     out = np.zeros((len(data) // 6, 4), dtype=np.uint16)
-    out[:, :3] = np.frombuffer(data, dtype=np.uint16).reshape(-1, 3)
+    out[:, 1:] = np.frombuffer(data, dtype=np.uint16).reshape(-1, 3)
     return out.reshape(-1).view(_U64)
 
 
@@ -93,10 +95,7 @@ def _packed(part: np.ndarray, owner: np.ndarray, keys: np.ndarray, shingles: np.
     return rows
 
 
-_SIGNED = "set_key long, shared long, bucket int, shingles binary, owners binary, counts binary"
-
-
-def _blocks(shingles: np.ndarray, owner: np.ndarray, keys: np.ndarray, buckets: int, top: int):
+def _blocks(shingles: np.ndarray, owner: np.ndarray, keys: np.ndarray, buckets: int) -> tuple[np.ndarray, list[tuple]]:
     """Split a task's shingles by range of hash; count owners after the second here."""
     order = np.argsort(shingles, kind="stable")
     shingles, owner = shingles[order], owner[order]
@@ -105,7 +104,7 @@ def _blocks(shingles: np.ndarray, owner: np.ndarray, keys: np.ndarray, buckets:
     nth = np.arange(len(shingles)) - np.repeat(begin, length)
     extra = np.bincount(owner[nth >= 2], minlength=len(keys))
     shingles, owner = shingles[nth < 2], owner[nth < 2]
-    bucket = (shingles >> _U64(32)) * _U64(buckets) // _U64(top)
+    bucket = (shingles >> _U64(32)) * _U64(buckets) // (_LOWER >> _U64(32))
     return extra, _packed(bucket, owner, keys, shingles)
 
 
@@ -132,6 +131,9 @@ def _count_shared(buckets: int):
     schema = pa.schema([("home", pa.int64()), ("owners", pa.binary()), ("counts", pa.binary())])
 
     def count(table: pa.Table) -> pa.Table:
+        if table["bucket"][0].as_py() < 0:  # counted by the task that sent them
+            home = pa.array(-1 - table["bucket"].to_numpy().astype(np.int64))
+            return pa.table([home, table["owners"], table["counts"]], schema=schema)
         _, owners, begin, length = _by_shingle(table)
         other = owners != np.repeat(owners[begin], length)
         keys, counts = np.unique(owners[np.repeat(np.logical_or.reduceat(other, begin), length)], return_counts=True)
@@ -150,54 +152,58 @@ def _sum_shared(table: pa.Table) -> pa.Table:
     return pa.table([pa.array(keys), pa.array(np.bincount(at, counts).astype(np.int64))], names=["set_key", "shared"])
 
 
-def _signatures(documents: DataFrame, width: int, buckets: int) -> DataFrame:
-    """Two kinds of rows: documents with size and key of their set, and shingle blocks."""
-    top = int(2**32 * LOWER_PART) + 1
+def _members(documents: DataFrame, width: int) -> DataFrame:
+    """Documents with the size and key of their set, and how much of it lies in the lower part."""
     id_type = documents.schema["doc_id"].dataType.simpleString()
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(len(s), int(np.searchsorted(s, _LOWER)), _set_key(s) if len(s) else None)
+                     for s in shingle_sets(batch.column(2), width)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), *(pa.array(c, pa.int64()) for c in (zip(*found) if found else [()] * 3))],
+                names=["doc_id", "text_key", "size", "low_size", "set_key"])
+
+    return documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
+        sign, f"doc_id {id_type}, text_key long, size long, low_size long, set_key long")
+
+
+def _shared_counts(documents: DataFrame, width: int, buckets: int) -> DataFrame:
+    """Per set, how many shingles of the lower part are in another set too, and never too few."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets: dict[int, np.ndarray] = {}
-        held = 0
 
         def flush() -> pa.RecordBatch:
             keys = np.array(list(sets), dtype=np.int64)
             owner = np.repeat(np.arange(len(keys)), [len(s) for s in sets.values()])
-            extra, blocks = _blocks(np.concatenate(list(sets.values())), owner, keys, buckets, top)
+            extra, rows = _blocks(np.concatenate(list(sets.values())), owner, keys, buckets)
+            sets.clear()
             some = np.flatnonzero(extra)
-            n, m = len(some), len(blocks)
-            bucket, shingles, owners, counts = zip(*blocks) if blocks else ((), (), (), ())
-            empty = [None] * (n + m)
+            for home in np.unique(keys[some] % buckets).tolist():
+                own = some[keys[some] % buckets == home]
+                rows.append((-1 - home, None, keys[own].tobytes(), extra[own].astype(np.int64).tobytes()))
             return pa.RecordBatch.from_arrays(
-                [pa.array(empty, ids), pa.array(empty, pa.int64()), pa.array(empty, pa.int64()), pa.array(empty, pa.int64()),
-                 pa.array([*keys[some].tolist(), *[None] * m], pa.int64()), pa.array([*extra[some].tolist(), *[None] * m], pa.int64()),
-                 pa.array([*[None] * n, *bucket], pa.int32()), *(pa.array([*[None] * n, *x], pa.binary()) for x in (shingles, owners, counts))],
-                names=names)
+                [pa.array(c, k) for c, k in zip(zip(*rows), [pa.int32(), *[pa.binary()] * 3])],
+                names=["bucket", "shingles", "owners", "counts"])
 
+        held = 0
         for batch in batches:
-            ids = batch.column(0).type
-            found = []
-            for shingles in shingle_sets(batch.column(2), width):
-                low = shingles[:np.searchsorted(shingles, _U64(top << 32))]
-                key = _set_key(shingles) if len(shingles) else None
-                found.append((len(shingles), len(low), key))
-                if len(low) and key not in sets:
+            for shingles in shingle_sets(batch.column(0), width):
+                low = shingles[:np.searchsorted(shingles, _LOWER)]
+                if len(low):
+                    key = _set_key(shingles)
+                    held += len(low) * (key not in sets)
                     sets[key] = low
-                    held += len(low)
                 if held >= TASK_SHINGLES:
                     yield flush()
-                    sets.clear()
                     held = 0
-            size, low_size, key = zip(*found) if found else ((), (), ())
-            none = pa.nulls(len(found))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(size, pa.int64()), pa.array(low_size, pa.int64()), pa.array(key, pa.int64()),
-                 none.cast(pa.int64()), none.cast(pa.int32()), *[none.cast(pa.binary())] * 3], names=names)
         if sets:
             yield flush()
 
-    schema = f"doc_id {id_type}, text_key long, size long, low_size long, {_SIGNED}"
-    names = [f.split()[0] for f in schema.split(", ")]
-    return documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(sign, schema)
+    return (documents.select("text").mapInArrow(split, "bucket int, shingles binary, owners binary, counts binary")
+            .groupBy("bucket").applyInArrow(_count_shared(buckets), "home long, owners binary, counts binary")
+            .groupBy("home").applyInArrow(_sum_shared, "set_key long, shared long"))
 
 
 def _ranked_blocks(sets: DataFrame, buckets: int) -> DataFrame:
@@ -205,13 +211,17 @@ def _ranked_blocks(sets: DataFrame, buckets: int) -> DataFrame:
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            own = [_long(s) for s in batch.column(1).to_pylist()]
-            owner = np.repeat(np.arange(len(own)), [len(s) for s in own])
-            shingles = np.concatenate(own)
-            rows = _packed((shingles >> _U64(32)) * _U64(buckets) >> _U64(32), owner, batch.column(0).to_numpy(), shingles)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["bucket", "shingles", "owners", "counts"])
+            upto = np.cumsum(batch.column(2).to_numpy())
+            at = 0
+            while at < batch.num_rows:  # some sets at a time, one at least
+                to = max(at + 1, int(np.searchsorted(upto, upto[at] + TASK_SHINGLES)))
+                own = [_long(s) for s in batch.column(1).slice(at, to - at).to_pylist()]
+                owner = np.repeat(np.arange(len(own)), [len(s) for s in own])
+                shingles = np.concatenate(own)
+                bucket = (shingles >> _U64(32)) * _U64(buckets) >> _U64(32)
+                rows = _packed(bucket, owner, batch.column(0).slice(at, to - at).to_numpy(), shingles)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["bucket", "shingles", "owners", "counts"])
+                at = to
 
     def count(table: pa.Table) -> pa.Table:
         shingles, owners, _, length = _by_shingle(table)
@@ -223,7 +233,7 @@ def _ranked_blocks(sets: DataFrame, buckets: int) -> DataFrame:
                         names=["home", "shingles", "owners", "counts", "many"])
 
     packed = "shingles binary, owners binary, counts binary"
-    return (sets.select("set_key", "shingles").mapInArrow(split, f"bucket long, {packed}")
+    return (sets.select("set_key", "shingles", "size").mapInArrow(split, f"bucket long, {packed}")
             .groupBy("bucket").applyInArrow(count, f"home long, {packed}, many binary"))
 
 
@@ -311,8 +321,8 @@ def _link_cell(percent: int):
     def link(table: pa.Table) -> pa.Table:
         """Links inside one block, or between two; per set, one set it is connected with."""
         table = table.take(np.argsort(table["size"].to_numpy(), kind="stable"))
-        keys, copies, side = (table[c].to_numpy() for c in ("set_key", "copies", "side"))
-        two = side.min() != side.max()
+        keys, copies, side, smaller = (table[c].to_numpy() for c in ("set_key", "copies", "side", "smaller"))
+        two = table["low"][0].as_py() != table["high"][0].as_py()
         root = np.arange(len(keys))
         links = np.zeros(len(keys), dtype=np.int64)
 
@@ -325,6 +335,8 @@ def _link_cell(percent: int):
         for i, others in linked([_long(s) for s in table["shingles"].to_pylist()], percent):
             if two:
                 others = others[side[others] != side[i]]
+            if smaller[i]:  # two of the smaller class meet in a cell of their own
+                others = others[smaller[others] == 0]
             links[i] = copies[others].sum()
             for j in others[others < i].tolist():
                 a, b = top(i), top(j)
@@ -336,21 +348,31 @@ def _link_cell(percent: int):
     return link
 
 
-def _cells(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Deal sets to cells: small groups share one, blocks of large groups meet in pairs."""
-    sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
+def _cells(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Deal sets to cells in which all links of a set are found, each once.
+
+    Small groups share cells.  In a large group a set meets only its own class
+    of size and the next smaller one, as sets that link differ by less than a
+    class.  Classes of many sets are split into blocks that meet pairwise.
+    """
+    joined = groups.withColumnRenamed("node", "set_key").join(sets.select("set_key", "size"), "set_key")
+    members = joined.groupBy("component").agg(F.count("*").alias("members"))
     small = F.col("members") <= BLOCK_SETS
     total = max(1, groups.count() // BLOCK_SETS)
-    blocks = F.ceil(F.col("members") / BLOCK_SETS).cast("int")
-    own = F.pmod(F.xxhash64("set_key"), blocks).cast("int")
+    own_class = F.floor(F.log("size") / math.log(100.001 / percent))
+    placed = (joined.join(members, "component")
+              .withColumn("cell", F.when(small, F.pmod(F.xxhash64("component"), F.lit(total))).otherwise(F.col("component")))
+              .withColumn("class", F.when(small, -1).otherwise(own_class))
+              .withColumn("smaller", F.explode(F.when(small, F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1)))))
+              .withColumn("class", F.col("class") + F.col("smaller")))
+    many = placed.groupBy("cell", "class").agg(F.ceil(F.count("*") / (2 * BLOCK_SETS)).cast("int").alias("blocks"))
     return (
-        groups.join(sizes, "component").withColumnRenamed("node", "set_key").join(sets, "set_key")
-        .withColumn("own", F.when(small, 0).otherwise(own))
-        .withColumn("other", F.explode(F.when(small, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), blocks - 1))))
-        .withColumn("side", F.when(F.col("own") <= F.col("other"), 0).otherwise(1))
-        .withColumn("cell", F.when(small, F.pmod(F.xxhash64("component"), F.lit(total))).otherwise(F.col("component")))
-        .select("cell", small.alias("small"), F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                "side", "set_key", "size", "copies", "shingles"))
+        placed.drop("size").join(many, ["cell", "class"])
+        .withColumn("own", F.pmod(F.xxhash64("set_key"), "blocks").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .join(sets, "set_key")
+        .select("cell", "class", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                (F.col("own") > F.col("other")).cast("int").alias("side"), "smaller", "set_key", "size", "copies", "shingles"))
 
 
 def jaccard_components(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -364,13 +386,8 @@ def jaccard_components(documents: DataFrame, width: int = WIDTH, percent: int =
     is never a component's name unless all are null.
     """
     buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    signed = stored(_signatures(documents, width, buckets), "signatures")
-    members = signed.where("size IS NOT NULL").select("doc_id", "text_key", "size", "low_size", "set_key")
-    counted = (signed.where("bucket IS NOT NULL").select("bucket", "shingles", "owners", "counts")
-               .groupBy("bucket").applyInArrow(_count_shared(buckets), "home long, owners binary, counts binary")
-               .groupBy("home").applyInArrow(_sum_shared, "set_key long, shared long")
-               .union(signed.where("shared IS NOT NULL").select("set_key", "shared"))
-               .groupBy("set_key").agg(F.sum("shared").alias("shared")))
+    members = stored(_members(documents, width), "set-members")
+    counted = _shared_counts(documents, width, buckets)
     distinct = stored(
         members.where("set_key IS NOT NULL").groupBy("set_key").agg(
             F.min("doc_id").alias("least_id"), F.count("*").alias("copies"), F.first("size").alias("size"),
@@ -398,7 +415,7 @@ def jaccard_components(documents: DataFrame, width: int = WIDTH, percent: int =
     leaders = found.groupBy("shingle").agg(F.min("set_key").alias("b"), F.count("*").alias("n")).where("n > 1")
     groups = stored(components(found.join(leaders, "shingle").select(F.col("set_key").alias("a"), "b")), "groups")
     links = stored(
-        _cells(sets, groups).groupBy("small", "cell", "low", "high")
+        _cells(sets, groups, percent).groupBy("cell", "class", "low", "high")
         .applyInArrow(_link_cell(percent), "set_key long, root long, links long"), "links")
 
     classes = components(links.select(F.col("set_key").alias("a"), F.col("root").alias("b")))
