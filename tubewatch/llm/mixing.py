@@ -175,7 +175,8 @@ class Mix:
     def taken(self) -> DataFrame:
         """Per row: its words, its source's words and target, and the words the mix takes."""
         uses = self.slots.groupBy("source_no", "block").agg(F.count("*").alias("uses"))
-        taken = (self.pieces.join(uses, ["source_no", "block"])
+        # Both sides grow with the corpus, however well block numbers compress.
+        taken = (self.pieces.join(uses.hint("merge"), ["source_no", "block"])
                  .groupBy("row").agg(F.sum((F.col("to_word") - F.col("from_word")) * F.col("uses")).alias("taken")))
         return self.sizes.join(taken, "row", "left").select(
             "row", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
