@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ("video_history", "topic_messages", "snapshot_files", "api_responses", "watchlist", "documents")
+TABLES = ("video_history", "topic_messages", "snapshot_files", "api_responses", "watchlist",
+          "channel_history", "documents")
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:

@@ -15,6 +15,7 @@ from tubewatch.plans.history_reports import NEWEST_SNAPSHOT_CTE
 from tubewatch.session import run_folder
 from tubewatch.sources import snapshot_files as sf
 from tubewatch.sources.topic import Topic, read_messages
+from tubewatch.sources.tables import api_responses, watchlist
 
 
 @pytest.fixture(params=["sf001", "odd"])
@@ -74,7 +75,7 @@ def test_snapshot_csv_files_parse_back(spark, base):
 
 def test_published_messages_parse_back(spark, base):
     topic = Topic.files(run_folder(spark, "topic-test"))
-    sent = cj.publish_snapshots(spark, base, topic)
+    sent = cj.publish_snapshots(spark, api_responses(spark, base), watchlist(spark, base), topic)
     rows = cj.crawl_to_snapshots(spark, base)
     msgs = read_messages(spark, topic).select(F.col("value").cast("string").alias("value"))
     assert msgs.where(F.col("value").startswith("Index,")).count() == 0

@@ -14,7 +14,7 @@ EXACT = [
     "removed_videos", "latest_snapshot_changes", "new_uploads_per_day", "duplicate_snapshots",
     "history_quality_profile", "backfill_missing_video_ids", "preview_history",
     "title_search", "snapshot_size_changes", "channel_upload_cadence", "engagement_trend",
-    "hidden_counter_episodes",
+    "hidden_counter_episodes", "subscriber_growth_vs_views", "same_age_performance", "title_word_performance",
 ]
 
 

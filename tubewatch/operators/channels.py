@@ -55,6 +55,27 @@ def weekly_channel_report(history: DataFrame) -> DataFrame:
         F.coalesce(F.col("new_videos"), F.lit(0).cast("long")).alias("new_videos"))
 
 
+def subscriber_growth_vs_views(polls: DataFrame, history: DataFrame) -> DataFrame:
+    """Per channel and week (Monday, UTC): subscribers beside tracked views, and whether they diverge.
+
+    Both are the week's last known figures; changes are against the calendar
+    week before, NULL if that week or either figure is missing.
+    """
+    subscribers = polls.dropna(subset=["channel_id", "fetched_at", "subscribers"]) \
+        .groupBy("channel_id", tc.week_start(tc.utc_date("fetched_at")).alias("week_start")) \
+        .agg(F.max(F.struct("fetched_at", "subscribers"))["subscribers"].alias("subscribers"))
+    rows = snapshot_rows(history).withColumn("week_start", tc.week_start(tc.utc_date("timestamp")))
+    views = _period_snapshots(rows, "week_start").select("channel_id", "week_start", "total_views")
+    weeks = subscribers.join(views, ["channel_id", "week_start"], "full") \
+        .where("subscribers IS NOT NULL OR total_views IS NOT NULL")
+    w = Window.partitionBy("channel_id").orderBy("week_start")
+    follows = F.lag("week_start").over(w) == F.date_sub("week_start", 7)
+    changes = weeks.select(
+        "*", F.when(follows, F.col("subscribers") - F.lag("subscribers").over(w)).alias("subscriber_change"),
+        F.when(follows, F.col("total_views") - F.lag("total_views").over(w)).alias("view_gain"))
+    return changes.withColumn("diverging", F.signum("subscriber_change") * F.signum("view_gain") < 0)
+
+
 def crawl_times(history: DataFrame) -> DataFrame:
     """Distinct (channel_id, timestamp): one row per crawl of a channel."""
     return snapshot_rows(history).select("channel_id", "timestamp").distinct()

@@ -11,7 +11,7 @@ from tubewatch.session import run_folder
 from tubewatch.sources import responses as rs
 from tubewatch.sources import topic as topic_io
 from tubewatch.sources.snapshot_csv import write_snapshot_csv
-from tubewatch.sources.tables import api_responses, history, watchlist
+from tubewatch.sources.tables import api_responses, history, path_exists, watchlist
 
 
 def channel_stats(spark: SparkSession, base: str) -> DataFrame:
@@ -116,7 +116,7 @@ def snapshot_messages(snapshots: DataFrame) -> DataFrame:
     return snapshots.select("crawl_id", "channel_id", "index", value.alias("value"))
 
 
-def publish_snapshots(spark: SparkSession, base: str, topic: topic_io.Topic,
+def publish_snapshots(spark: SparkSession, api: DataFrame, names: DataFrame, topic: topic_io.Topic,
                       topic_partitions: int | None = None) -> DataFrame:
     """Encode each crawl's snapshots and send them, in index order, as keyless messages.
 
@@ -125,8 +125,7 @@ def publish_snapshots(spark: SparkSession, base: str, topic: topic_io.Topic,
     topic's partition count, each snapshot goes to a single partition.
     """
     outbox = f"{run_folder(spark, 'outbox')}/messages"
-    snapshot_messages(crawl.crawl_snapshots(api_responses(spark, base), watchlist(spark, base))) \
-        .write.parquet(outbox)
+    snapshot_messages(crawl.crawl_snapshots(api, names)).write.parquet(outbox)
     msgs = spark.read.parquet(outbox)
     ordered = msgs.repartition("crawl_id", "channel_id").sortWithinPartitions("crawl_id", "channel_id", "index")
     topic_io.publish(ordered, topic, group_by=["crawl_id", "channel_id"], partitions=topic_partitions)
@@ -135,7 +134,29 @@ def publish_snapshots(spark: SparkSession, base: str, topic: topic_io.Topic,
 
 def publish_crawl_snapshots(spark: SparkSession, base: str) -> DataFrame:
     """Publish rebuilt snapshots to a file-backed topic; returns the messages sent."""
-    return publish_snapshots(spark, base, topic_io.Topic.files(run_folder(spark, "topic")))
+    return publish_snapshots(spark, api_responses(spark, base), watchlist(spark, base),
+                             topic_io.Topic.files(run_folder(spark, "topic")))
+
+
+def publish_new_crawls(spark: SparkSession, api: DataFrame, names: DataFrame, topic: topic_io.Topic, record: str,
+                       topic_partitions: int | None = None) -> DataFrame | None:
+    """Publish the snapshots of crawls that no earlier run published; returns the messages, if any.
+
+    ``record`` is a folder that keeps the ids of published crawls.  A crawl is
+    recorded once its messages are sent, so a run that fails in between sends
+    it again and loses nothing.  Its responses must all have landed.
+    """
+    crawls = api.select("crawl_id").distinct()
+    if path_exists(spark, record):
+        crawls = crawls.join(spark.read.schema("crawl_id BIGINT").parquet(record), "crawl_id", "left_anti")
+    found = f"{run_folder(spark, 'new-crawls')}/ids"
+    crawls.write.parquet(found)
+    new = spark.read.schema("crawl_id BIGINT").parquet(found)
+    if new.isEmpty():
+        return None
+    sent = publish_snapshots(spark, api.join(new, "crawl_id", "left_semi"), names, topic, topic_partitions)
+    new.write.mode("append").parquet(record)
+    return sent
 
 
 # ---------------------------------------------------------------------------

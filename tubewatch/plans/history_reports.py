@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tubewatch.operators import channels, quality, search, snapshots, timeline
-from tubewatch.sources.tables import history
+from tubewatch.operators import channels, forecast, performance, quality, search, snapshots, timeline
+from tubewatch.sources.tables import history, read_table
 
 DEFAULT_SEARCH_TERM = "tập"
 
@@ -185,6 +185,31 @@ def hidden_counter_episodes(spark: SparkSession, base: str) -> DataFrame:
     return timeline.hidden_counter_episodes(history(spark, base))
 
 
+def subscriber_growth_vs_views(spark: SparkSession, base: str) -> DataFrame:
+    """Per channel and week: subscriber change beside tracked view gain."""
+    return channels.subscriber_growth_vs_views(read_table(spark, base, "channel_history"), history(spark, base))
+
+
+def same_age_performance(spark: SparkSession, base: str) -> DataFrame:
+    """Each video's views beside its channel's median at the same age."""
+    return performance.same_age_performance(history(spark, base))
+
+
+def title_word_performance(spark: SparkSession, base: str) -> DataFrame:
+    """Title words with the views their videos get against the channel's mean."""
+    return performance.title_word_performance(history(spark, base))
+
+
+def views_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Views forecast for the history's last week, beside the views that came."""
+    return forecast.views_forecast(history(spark, base))
+
+
+def coming_views(spark: SparkSession, base: str) -> DataFrame:
+    """Each video's views forecast for a week past the newest crawl."""
+    return forecast.coming_views(history(spark, base))
+
+
 # ---------------------------------------------------------------------------
 # Reference statements for DuckDB, one per exact job; calendar rules are UTC
 # whatever the DuckDB session time zone.
@@ -545,6 +570,47 @@ SELECT *, engagement - lag(engagement) OVER (PARTITION BY video_id ORDER BY time
 FROM e
 """
 
+SUBSCRIBER_GROWTH_VS_VIEWS_SQL = """
+WITH q AS (SELECT *, date_trunc('week', CAST(timezone('UTC', fetched_at) AS DATE))::DATE AS week_start
+           FROM channel_history WHERE channel_id IS NOT NULL AND fetched_at IS NOT NULL AND subscribers IS NOT NULL),
+a AS (SELECT channel_id, week_start, subscribers FROM (
+        SELECT *, row_number() OVER (PARTITION BY channel_id, week_start
+                                     ORDER BY fetched_at DESC, subscribers DESC) AS k FROM q) WHERE k = 1),
+r AS (SELECT DISTINCT *, date_trunc('week', CAST(timezone('UTC', timestamp) AS DATE))::DATE AS week_start
+      FROM video_history WHERE channel_id IS NOT NULL AND timestamp IS NOT NULL),
+v AS (SELECT channel_id, week_start, sum(views)::BIGINT AS total_views FROM (
+        SELECT *, rank() OVER (PARTITION BY channel_id, week_start ORDER BY timestamp DESC) AS k FROM r)
+      WHERE k = 1 GROUP BY 1, 2),
+w AS (SELECT channel_id, week_start, subscribers, total_views FROM a FULL JOIN v USING (channel_id, week_start)),
+c AS (SELECT w.*, w.subscribers - p.subscribers AS subscriber_change, w.total_views - p.total_views AS view_gain
+      FROM w LEFT JOIN w p ON p.channel_id = w.channel_id AND p.week_start = w.week_start - 7)
+SELECT *, CASE WHEN subscriber_change IS NOT NULL AND view_gain IS NOT NULL
+               THEN (subscriber_change > 0 AND view_gain < 0) OR (subscriber_change < 0 AND view_gain > 0) END
+            AS diverging
+FROM c WHERE subscribers IS NOT NULL OR total_views IS NOT NULL
+"""
+
+SAME_AGE_PERFORMANCE_SQL = """
+WITH r AS (SELECT *, (CAST(timezone('UTC', timestamp) AS DATE) - published_date)::INT AS age_days FROM video_history
+           WHERE video_id IS NOT NULL AND channel_id IS NOT NULL AND views IS NOT NULL),
+p AS (SELECT channel_id, video_id, age_days, views FROM (
+        SELECT *, row_number() OVER (PARTITION BY channel_id, video_id, age_days
+                                     ORDER BY timestamp DESC, views DESC) AS k FROM r WHERE age_days >= 0)
+      WHERE k = 1),
+t AS (SELECT channel_id, age_days, count(*) AS peers, median(views)::DOUBLE AS typical_views FROM p GROUP BY 1, 2)
+SELECT p.*, t.peers, t.typical_views, CASE WHEN typical_views <> 0 THEN views / typical_views END AS ratio
+FROM p JOIN t USING (channel_id, age_days)
+"""
+
+TITLE_WORD_PERFORMANCE_SQL = NEWEST_SNAPSHOT_CTE + r"""
+, c AS (SELECT channel_id, avg(views) AS mean_views FROM s GROUP BY 1),
+t AS (SELECT channel_id, CASE WHEN mean_views <> 0 THEN views / mean_views END AS lift,
+             unnest(list_distinct(regexp_extract_all(lower(nfc_normalize(title)),
+                                                     '[\p{L}\p{N}][\p{L}\p{M}\p{N}]*'))) AS word
+      FROM s JOIN c USING (channel_id) WHERE title IS NOT NULL AND views IS NOT NULL)
+SELECT word, count(*) AS videos, count(DISTINCT channel_id) AS channels, avg(lift) AS lift FROM t GROUP BY 1
+"""
+
 HIDDEN_COUNTER_EPISODES_SQL = _POINTS + """
 , h AS (SELECT video_id, timestamp, (likes IS NULL OR comments IS NULL) AS hidden,
                row_number() OVER (PARTITION BY video_id ORDER BY timestamp) AS pos,

@@ -12,8 +12,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tubewatch.operators import quality
 from tubewatch.operators.quality import dedupe_history as distinct_rows
-from tubewatch.plans.history_reports import NEWEST_SNAPSHOT_CTE
+from tubewatch.plans.history_reports import BACKFILL_MISSING_VIDEO_IDS_SQL, NEWEST_SNAPSHOT_CTE
 from tubewatch.schemas import HISTORY_COLUMNS
 from tubewatch.session import run_folder
 from tubewatch.sources import catalog
@@ -103,6 +104,20 @@ def dedupe_history(spark: SparkSession, base: str) -> DataFrame:
     return spark.table(table).select(*HISTORY_COLUMNS)
 
 
+def write_analysis_table(spark: SparkSession, source: DataFrame, table: str, root: str) -> None:
+    """Write the cleaned history as ``table`` and the unusable rows, with a reason, to ``root/set_aside``."""
+    repaired = quality.repaired_history(source)
+    repaired.where("reason IS NOT NULL").write.parquet(f"{root}/set_aside")
+    catalog.publish_version(spark, quality.one_row_per_crawl(repaired), table, f"{root}/history", ["crawl_date"])
+
+
+def analysis_ready_history(spark: SparkSession, base: str) -> DataFrame:
+    """The history for analysts: true crawl times, ids filled in, one row per video and crawl."""
+    table = _table_name("analysis_history")
+    write_analysis_table(spark, history(spark, base), table, run_folder(spark, "analysis"))
+    return spark.table(table)
+
+
 # ---------------------------------------------------------------------------
 # Reference statements for DuckDB; calendar rules are UTC whatever the session zone.
 
@@ -112,6 +127,20 @@ REFRESH_TITLE_INDEX_SQL = "SELECT index, title FROM video_history"
 
 DEDUPE_HISTORY_SQL = "SELECT DISTINCT * FROM video_history"
 
+ANALYSIS_READY_HISTORY_SQL = """
+WITH b AS (""" + BACKFILL_MISSING_VIDEO_IDS_SQL + """),
+a AS (SELECT * FROM video_history UNION ALL SELECT * EXCLUDE (matched) FROM b),
+f AS (SELECT * REPLACE (CASE WHEN epoch_us(timestamp) >= 0 AND epoch_us(timestamp) < 2678400000000
+                             THEN to_timestamp(epoch_us(timestamp) / 1000.0) ELSE timestamp END AS timestamp)
+      FROM a WHERE video_id IS NOT NULL AND timestamp IS NOT NULL)
+SELECT * REPLACE (CAST(timezone('UTC', timestamp) AS DATE) AS crawl_date) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY video_id, timestamp
+    ORDER BY views DESC NULLS LAST, likes DESC NULLS LAST, comments DESC NULLS LAST, index DESC NULLS LAST,
+             title DESC NULLS LAST, published_date DESC NULLS LAST, channel_id DESC NULLS LAST) AS k FROM f)
+WHERE k = 1
+"""
+
 REFRESH_CHANNEL_SUMMARY_SQL = NEWEST_SNAPSHOT_CTE + """
 SELECT channel_id, max(timestamp) AS snapshot_time, count(*) AS videos,
        sum(views)::BIGINT AS total_views, sum(likes)::BIGINT AS total_likes,

@@ -56,6 +56,17 @@ WATCHLIST = T.StructType([
     T.StructField("active", T.BooleanType()),
 ])
 
+# Stored channel statistics: one row per channel and poll.
+CHANNEL_HISTORY = T.StructType([
+    T.StructField("channel_id", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("channel_name", T.StringType()),
+    T.StructField("subscribers", T.LongType()),
+    T.StructField("views", T.LongType()),
+    T.StructField("video_count", T.LongType()),
+    T.StructField("uploads_playlist", T.StringType()),
+])
+
 # Body schemas of the three API endpoints, declared rather than inferred.
 CHANNELS_BODY = T.StructType([
     T.StructField("items", T.ArrayType(T.StructType([

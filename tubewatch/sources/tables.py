@@ -13,6 +13,7 @@ _DECLARED = {
     "snapshot_files": schemas.SNAPSHOT_FILES,
     "api_responses": schemas.API_RESPONSES,
     "watchlist": schemas.WATCHLIST,
+    "channel_history": schemas.CHANNEL_HISTORY,
 }
 
 
@@ -21,6 +22,12 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in whatever store the path names."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def stream_path(spark: SparkSession, path: str) -> str:
     """The path under which a file stream reads a table.
 
