@@ -156,3 +156,23 @@ def test_repeated_passages(spark, docs, empty):
     assert without_lines(rows[2][1], got[3]) == "\n\nother"
     assert repeated_chunks(docs).count() == docs.count()
     assert repeated_chunks(empty).count() == 0
+
+
+def test_passages_of_short_lines_between_other_lines(spark):
+    rng = random.Random(11)
+    rows, expected = [], {}
+    for n_lines in range(2, 11):
+        passage = [" ".join(f"p{n_lines}x{i}y{k}" for k in range(-(-52 // n_lines))) for i in range(n_lines)]
+        for copy in range(4):
+            doc_id = n_lines * 10 + copy
+            above, below = ([f"{side}{doc_id} {i} {rng.random()}" for i in range(rng.randint(1, 4))] for side in "ab")
+            if copy == 3:
+                above.append("Home")  # a line that many documents share
+            rows.append((doc_id, "\n".join(above + passage + below)))
+            expected[doc_id] = ([(len(above), len(above) + n_lines)], n_lines * -(-52 // n_lines)) if copy else ([], 0)
+    song = "\n".join(["la la"] * 12)  # overlaps its own copies
+    rows += [(1, song), (2, f"Home\n{song}\nHome")]
+    expected |= {1: ([(5, 12)], 14), 2: ([(1, 13)], 24)}
+    got = {r["doc_id"]: ([(s["from_line"], s["to_line"]) for s in r["removed"]], r["removed_words"])
+           for r in repeated_chunks(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()}
+    assert got == expected
