@@ -12,8 +12,9 @@ from tubewatch.llm import queries
 from tubewatch.llm.line_quality import quality_scores
 from tubewatch.llm.quality_rules import Model, apply_rules, measure
 from tubewatch.llm.secrets import candidates, find_secrets
-from tubewatch.llm.toxicity import language_model, letter_counts, restore, toxicity_scores
+from tubewatch.llm.toxicity import Restorer, known_words, language_model, letter_counts, restore, toxicity_scores
 from tubewatch.llm.url_filter import judge_urls
+from tubewatch.llm.words import chunks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [None, "", "a b", "a\na\n\na b\na", " x", "a b c d e a b c d e f", "\n\n \n \n", "# é | b", "x" * 5000]
@@ -63,6 +64,21 @@ def test_disguised_words_are_restored(spark, sf001):
         assert restore(disguised, model) == plain
 
 
+def test_letters_set_apart_and_signs_at_the_end(spark, sf001):
+    model = language_model(letter_counts(spark.read.parquet(f"{sf001}/documents.parquet")))
+    # Made-up disguises, and the plain texts that the words are known from.
+    words = known_words(pa.array(["what a loser you are", "an idiot and an ass", "nazi or not", "a"] * 5))
+    disguises = {
+        "what a l o s e r": "a loser", "i d 1 o t": "idiot", "an i  d  i  o  t, he": "idiot", "y o u l o s e r!!": "you loser",
+        "l.o.s.3.r": "loser", "(l-o-s-e-r)": "loser", "an a$$": "ass", "a $ $": "ass", "l0ser!": "loser", "naz!": "nazi", "!diot": "idiot",
+        "What a loser!": "", "in 1 2 3 4": "", "you l": "", "o s e r": "oser",
+    }
+    restorer = Restorer(model, words)
+    restored = [found for part in chunks(pa.array(disguises)) for found in restorer(part)]
+    read = {text: " ".join(dict.fromkeys(found.split())) for text, found in zip(disguises, restored)}
+    assert read == disguises
+
+
 def test_secrets_and_their_owners(spark):
     # Made-up credentials; none was ever valid.
     key, copied = "AKIA" + "Q7RZ2MX9LT4WB8NC", "0123456789abcdef01234567"
