@@ -89,6 +89,17 @@ def test_similar_groups_match_all_pairs(docs, rows, monkeypatch, block):
     assert Counter(map(tuple, jaccard_join.jaccard_components(docs).collect())) == expected
 
 
+def test_one_row_of_each_group_stays(spark, docs, empty):
+    text = lambda name, last="": " ".join(f"{name}{i}" for i in range(60)) + last
+    rows = [(1, text("a")), (None, text("a", " more")), (None, text("b")), (None, None), (None, text("c")), (None, text("c", " more")),
+            (2, text("d")), (3, text("d", " more")), (3, text("e")), (3, text("f")), (3, text("f"))]
+    kept = jaccard_join.one_of_each_group(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
+    assert Counter((r["doc_id"], (r["text"] or "-")[0]) for r in kept) == Counter(
+        [(1, "a"), (None, "b"), (None, "-"), (None, "c"), (2, "d"), (3, "e"), (3, "f")])
+    assert jaccard_join.one_of_each_group(docs).columns == docs.columns
+    assert jaccard_join.one_of_each_group(empty).count() == 0
+
+
 def test_similar_groups_of_an_empty_table(empty):
     assert jaccard_join.jaccard_components(empty).count() == 0
 

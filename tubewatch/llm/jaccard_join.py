@@ -434,6 +434,16 @@ def jaccard_components(documents: DataFrame, width: int = WIDTH, percent: int =
 
 
 def one_of_each_group(documents: DataFrame) -> DataFrame:
-    """The documents with one row of each component, that of the smallest doc_id."""
-    others = jaccard_components(documents).where("NOT doc_id <=> component_id").select(F.col("doc_id").alias("_other"))
-    return documents.join(others.distinct(), documents["doc_id"].eqNullSafe(F.col("_other")), "left_anti")
+    """The documents with one row of each component, that of the smallest doc_id.
+
+    Rows are told apart by numbers of their own, so a null or repeated doc_id
+    takes no other row with it.  A null doc_id stays only where all of its
+    component are null.
+    """
+    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    linked = jaccard_components(rows.select(F.col("_row").alias("doc_id"), "text")).where("n_links > 0").select(
+        F.col("doc_id").alias("_row"), "component_id")
+    linked = stored(linked.join(rows.select("_row", "doc_id"), "_row"), "linked-documents")
+    stays = linked.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "_row")).alias("best")).select("best._row")
+    return rows.join(linked.select("_row").join(stays, "_row", "left_anti"), "_row", "left_anti").select(*documents.columns)
