@@ -153,6 +153,18 @@ def test_mix_reaches_its_targets(spark, sf001, docs, empty):
     assert mixing.mix_report(empty).count() == 0
 
 
+@pytest.mark.parametrize("direct", [mixing._DIRECT_DRAW, 0])
+def test_halves_vary_by_chance_at_any_size(monkeypatch, direct):
+    monkeypatch.setattr(mixing, "_DIRECT_DRAW", direct)
+    totals = np.array([600, 0, 300, 100]) * (1 if direct else 1_000_000)
+    size, first = int(totals.sum()), int(totals.sum()) // 4
+    drawn = np.array([mixing._halves(totals, first, seed) for seed in range(2000 if direct else 200)])
+    assert (drawn.sum(axis=1) == first).all() and (drawn >= 0).all() and (drawn <= totals).all()
+    expected = totals * (first / size) * (1 - first / size) * (size - totals) / (size - 1)
+    assert np.allclose(drawn.var(axis=0), expected, rtol=0.15 if direct else 0.45)
+    assert np.allclose(drawn.mean(axis=0), totals * (first / size), atol=4 * np.sqrt(expected.max() / len(drawn)))
+
+
 def test_permutations_hit_every_place():
     for size in (1, 2, 7, 64, 1000):
         assert sorted(mixing.permuted(np.arange(size), size, 3).tolist()) == list(range(size))

@@ -27,7 +27,7 @@ MOST_PASSES = 2
 BLOCK_WORDS = 64
 SHARD_BLOCKS = 4096
 MAX_SOURCES = 100_000
-_EXACT_DRAW = 500_000_000  # the generator's own limit lies at twice this
+_DIRECT_DRAW = 500_000_000  # the generator's own limit lies at twice this
 
 _SLOTS = "shard long, place int, source_no int, pass int, block long"
 
@@ -64,13 +64,16 @@ def source_targets(sizes: DataFrame) -> DataFrame:
 def _halves(totals: np.ndarray, first: int, seed: int) -> np.ndarray:
     """How many of each source's slots fall on the first of the slots in all."""
     rng = np.random.default_rng(seed)
-    if totals.sum() < _EXACT_DRAW:
+    everything = int(totals.sum())
+    if everything < _DIRECT_DRAW:
         return rng.multivariate_hypergeometric(totals, first, method="marginals")
-    # So many slots that chance no longer shows: the expected shares, rounded.
-    shares = np.floor(totals * (first / totals.sum())).astype(np.int64)
-    room = np.flatnonzero(shares < totals)
-    shares[room[: first - int(shares.sum())]] += 1
-    return shares
+    # The same distribution at any size: each slot falls on the first part by
+    # itself, then as many slots as are too many or too few change sides.
+    drawn = rng.binomial(totals, first / everything)
+    excess = int(drawn.sum()) - first
+    side = np.cumsum(drawn if excess > 0 else totals - drawn)
+    moved = rng.choice(int(side[-1]), abs(excess), replace=False, shuffle=False)
+    return drawn - np.sign(excess) * np.bincount(np.searchsorted(side, moved, side="right"), minlength=len(totals))
 
 
 def _shard_draw(totals: np.ndarray, shard: int, shards: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
