@@ -11,6 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tubewatch.llm.collocations import collocations
+from tubewatch.llm.divergence import source_divergence
 from tubewatch.llm.exact_dedup import exact_duplicates
 from tubewatch.llm.jaccard_join import jaccard_components
 from tubewatch.llm.line_dedup import repeated_chunks
@@ -19,6 +21,7 @@ from tubewatch.llm.mixing import mix_report
 from tubewatch.llm.packing import packed_documents
 from tubewatch.llm.quality_rules import apply_rules
 from tubewatch.llm.secrets import find_secrets
+from tubewatch.llm.substring_dedup import without_repeated_passages
 from tubewatch.llm.toxicity import toxicity_scores
 from tubewatch.llm.url_filter import Rule, judge_urls
 
@@ -33,6 +36,69 @@ SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_siz
 FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))
 """
 
+SOURCE_DIVERGENCE_SQL = r"""
+WITH texts AS (
+    SELECT coalesce(lang, '') AS lang, coalesce(source, '') AS source, row_number() OVER () AS doc,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents),
+found AS (
+    SELECT lang, source, doc, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM texts),
+kept AS (
+    SELECT lang, term, count(*) AS n FROM found GROUP BY ALL HAVING count(DISTINCT doc) >= 30),
+groups AS (SELECT DISTINCT lang, source FROM texts),
+langs AS (SELECT lang, count(*) AS v, sum(n) AS total FROM kept GROUP BY lang),
+counted AS (
+    SELECT lang, source, term, count(f.doc) AS n, any_value(k.n) AS lang_n
+    FROM groups JOIN kept k USING (lang) LEFT JOIN found f USING (lang, source, term) GROUP BY ALL),
+shares AS (
+    SELECT lang, source, term, c.n,
+           1 + 1000000000 * (c.n + 5)::HUGEINT // (sum(c.n) OVER (PARTITION BY lang, source) + 5 * v)::HUGEINT AS p,
+           1 + 1000000000 * (lang_n + 5)::HUGEINT // (total + 5 * v)::HUGEINT AS q
+    FROM counted c JOIN langs USING (lang)),
+between AS (
+    SELECT a.lang, a.source, b.source AS item, sum(abs(a.p - b.p)) AS value
+    FROM shares a JOIN shares b ON a.lang = b.lang AND a.term = b.term AND a.source != b.source GROUP BY ALL),
+both_parts AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item, coalesce(value, 0) AS value
+    FROM groups a JOIN groups b ON a.lang = b.lang AND a.source != b.source
+    LEFT JOIN between ON between.lang = a.lang AND between.source = a.source AND item = b.source
+    UNION ALL
+    SELECT lang, source, 'term', term, p - q FROM shares WHERE n > 0 AND p > q)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INTEGER AS rank
+FROM both_parts QUALIFY part = 'pair' OR rank <= 50
+"""
+
+COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents),
+words AS (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS w FROM pieces),
+spots AS (SELECT lang, w, unnest(range(1, len(w) + 1)) AS i FROM words),
+phrases AS MATERIALIZED (
+    SELECT lang, k + 1 AS size, array_to_string(w[i:i + k], ' ') AS phrase, count(*) AS a
+    FROM (SELECT lang, w, i, unnest([0, 1, 2]) AS k FROM spots) WHERE i + k <= len(w) GROUP BY ALL),
+totals AS (SELECT lang, sum(a) AS n FROM phrases WHERE size = 1 GROUP BY lang),
+found AS (SELECT *, string_split(phrase, ' ') AS w FROM phrases WHERE size > 1 AND a >= 10),
+parts AS MATERIALIZED (
+    SELECT lang, phrase, a, k, array_to_string(w[1:k], ' ') AS first, array_to_string(w[k + 1:], ' ') AS rest
+    FROM (SELECT *, unnest(range(1, size)) AS k FROM found)),
+cuts AS (
+    SELECT p.lang, p.phrase, p.a, k, l.a AS l, r.a AS r, 1000000 * p.a::HUGEINT * p.a // (l.a::HUGEINT * r.a) AS score
+    FROM parts p JOIN phrases l ON l.lang = p.lang AND l.phrase = first JOIN phrases r ON r.lang = p.lang AND r.phrase = rest
+    QUALIFY row_number() OVER (PARTITION BY p.lang, p.phrase ORDER BY score, k) = 1),
+held AS (
+    SELECT lang, phrase, max(a) AS longer
+    FROM (SELECT lang, a, unnest([array_to_string(w[1:2], ' '), array_to_string(w[2:3], ' ')]) AS phrase FROM found WHERE size = 3)
+    GROUP BY ALL)
+SELECT c.lang, row_number() OVER (PARTITION BY c.lang ORDER BY score DESC, a DESC, c.phrase) AS rank,
+       c.phrase, a, l, r, n::BIGINT AS n, score::BIGINT AS score
+FROM cuts c JOIN totals ON totals.lang = c.lang LEFT JOIN held h ON h.lang = c.lang AND h.phrase = c.phrase
+WHERE coalesce(100 * longer < 50 * a, true)
+QUALIFY rank <= 2000
+"""
+
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base}/{name}.parquet")
@@ -107,3 +173,19 @@ def exact_copies(spark: SparkSession, base: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """Passages of lines in every document that stand earlier in the corpus too."""
     return repeated_chunks(_table(spark, base, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The phrases of every language that hold together best."""
+    return collocations(_table(spark, base, "documents"))
+
+
+def source_audit(spark: SparkSession, base: str) -> DataFrame:
+    """How every source's use of words differs from the other sources of its language."""
+    return source_divergence(_table(spark, base, "documents"))
+
+
+def first_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's words without passages that stand earlier in the corpus."""
+    return without_repeated_passages(_table(spark, base, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
