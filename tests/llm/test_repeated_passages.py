@@ -9,7 +9,7 @@ from tubewatch.llm import substring_dedup
 from tubewatch.llm.substring_dedup import without_repeated_passages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-SCHEMA = "doc_id BIGINT, text STRING, version INT, words INT, gram INT, first INT, windows INT"
+SCHEMA = "doc_id BIGINT, text STRING, doc INT, words INT, gram INT, first INT, windows INT"
 
 
 def expected(rows):
@@ -42,10 +42,10 @@ def made_up_texts():
     return texts + texts[10:20] + [" ".join(some(30_000) + passages[6])]
 
 
-@pytest.mark.parametrize("heavy,size", [(20_000, 100_000), (3, 100), (0, 100)])
+@pytest.mark.parametrize("heavy,size", [(20_000, 200_000), (3, 1000), (0, 100)])
 def test_passages_match_a_plain_reading(spark, monkeypatch, heavy, size):
     monkeypatch.setattr(substring_dedup, "HEAVY", heavy)
-    monkeypatch.setattr(substring_dedup, "GROUP_SIZE", size)
+    monkeypatch.setattr(substring_dedup, "GROUP_WINDOWS", size)
     texts = made_up_texts()
     ids = random.Random(3).sample(range(1000), len(texts))
     rows = list(zip(ids, texts)) + [(ids[30], texts[30]), (None, texts[31])]

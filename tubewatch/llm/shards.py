@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 
 from tubewatch.llm.words import LOWER_ASCII, Texts, chunks
 
-SHARD_BYTES = 16_000_000
+SHARD_BYTES = 8_000_000
 
 
 def shards(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SHARD_BYTES) -> Iterator[pa.Table]:

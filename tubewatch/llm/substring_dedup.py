@@ -8,10 +8,11 @@ earliest suffix keeps its words.  The tree is never built whole:
   least hash is its anchor.  Equal windows have equal anchors, so the words at
   the anchor are the prefix that splits the tree into subtrees, and neighbouring
   windows mostly share one.
-* Most prefixes are found once.  Their windows can't be repeated and go no further.
-* The others' windows travel as text, equal ones merged on the way.  Subtrees are
-  packed into groups that fit in memory and built there.  A prefix with too many
-  windows for that is lengthened to the whole window, which is a node by itself.
+* Most prefixes are found once, or once in each copy of one text.  Their windows
+  need no tree.
+* The others' windows travel as text.  Subtrees are packed into groups that fit
+  in memory and built there.  A prefix found too often for that is lengthened to
+  the whole window, which is a node by itself; equal windows merge on the way.
 
 What comes back for each text is a list of the windows that are the first of
 their kind.  So a passage that fills a third of all texts is never gathered.
@@ -35,16 +36,17 @@ from tubewatch.llm.words import Texts, chunks, word_shingles
 #: Fewest words in a row that count as a repeated passage.
 WINDOW = 20
 PREFIX = 6
-#: Different stretches of text in one group of subtrees.
-GROUP_SIZE = 100_000
-#: Most stretches that may share a prefix within a group.
+#: Windows in one group of subtrees.
+GROUP_WINDOWS = 200_000
+#: A prefix found more often is lengthened.
 HEAVY = 20_000
 
 # Some neighbouring windows as one number: the first one's place, then a bit for each.
 _BITS = WINDOW - PREFIX + 1
 _WORD_BYTES = np.ones(256, dtype=bool)
 _WORD_BYTES[0x20] = False
-_DOCUMENT = ["doc_id", "version"]
+_KEY = ["doc", "version"]
+_PLACE = [*_KEY, "windows"]
 
 
 class _Spelled:
@@ -93,7 +95,8 @@ def _coded(first: np.ndarray, windows: np.ndarray) -> np.ndarray:
 
 def _windows(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number of the entry and place of every window that is marked in ``flags``."""
-    entry, bit = np.nonzero(flags[:, None] >> np.arange(_BITS) & 1)
+    marks = (flags & (1 << _BITS) - 1).astype("<u2").view(np.uint8).reshape(-1, 2)
+    entry, bit = np.nonzero(np.unpackbits(marks, axis=1, bitorder="little"))
     return entry, (flags[entry] >> _BITS) + bit
 
 
@@ -111,22 +114,27 @@ def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text, gram, at, windows = _stretches(words)
             row = pa.array(texts.first + text)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(gram), batch["doc_id"].take(row), batch["version"].take(row),
-                 pa.array(_coded(at - words.of_text[text], windows))], names=["gram", *_DOCUMENT, "windows"])
+                [pa.array(gram), *(batch[c].take(row) for c in _KEY),
+                 pa.array(_coded(at - words.of_text[text], windows))], names=["gram", *_PLACE])
 
 
-def _open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tell whether windows of a document may be repeated; if none is, its list isn't needed further."""
+def _count_doubtful(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count each document's windows that may stand elsewhere too.
+
+    Without any, its list isn't needed further.  A copy's windows all do, so
+    none of them is in doubt.
+    """
     for batch in batches:
         sizes, flags = _listed(batch["first"])
         entry, _ = _windows(flags)
         known = np.bincount(np.repeat(np.arange(len(sizes)), sizes)[entry], minlength=batch.num_rows)
         total = np.concatenate([np.diff(t.words()[2]) for t in chunks(batch["text"])] or [known]) - WINDOW + 1
-        may_repeat = pa.array(known < total)
+        is_copy = batch["is_copy"].to_numpy(zero_copy_only=False)
+        doubtful = np.where(is_copy, 0, np.maximum(total - known, 0))
+        first = pc.if_else(pa.array(doubtful > 0), batch["first"], pa.scalar(None, batch["first"].type))
         yield pa.RecordBatch.from_arrays(
-            [*(batch[c] for c in (*_DOCUMENT, "text")),
-             pc.if_else(may_repeat, batch["first"], pa.scalar(None, batch["first"].type)), may_repeat],
-            names=[*_DOCUMENT, "text", "first", "may_repeat"])
+            [*(batch[c] for c in ("doc_id", *_KEY, "text", "is_copy")), first, pa.array(doubtful)],
+            names=["doc_id", *_KEY, "text", "is_copy", "first", "doubtful"])
 
 
 def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,14 +154,13 @@ def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                                  (words.bounds[at + windows + WINDOW - 1] - 1).tolist())]
             row = pa.array(texts.first + text)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(gram), pa.array(spelled, pa.binary()).cast(pa.string()), batch["doc_id"].take(row),
-                 batch["version"].take(row), pa.array(_coded(at - words.of_text[text], windows))],
-                names=["gram", "words", *_DOCUMENT, "windows"])
+                [pa.array(gram), pa.array(spelled, pa.binary()).cast(pa.string()), *(batch[c].take(row) for c in _KEY),
+                 pa.array(_coded(at - words.of_text[text], windows))], names=["gram", "words", *_PLACE])
 
 
 def _subtrees(table: pa.Table) -> pa.Table:
     """The windows of some stretches that are the first of their kind among them."""
-    table = table.sort_by([(c, "ascending") for c in ("unknown", *_DOCUMENT, "windows")])
+    table = table.sort_by([(c, "ascending") for c in _PLACE])
     words = CodedWords(table["words"], _WORD_BYTES)
     # Suffixes sorted by ever longer prefixes: equal numbers share the tree's node at this depth.
     node, depth = words.code, 1
@@ -169,7 +176,7 @@ def _subtrees(table: pa.Table) -> pa.Table:
     marks = np.zeros(table.num_rows, dtype=np.int64)
     np.bitwise_or.at(marks, row, 1 << offset)
     place = table["windows"].to_numpy() >> _BITS << _BITS
-    return pa.table({"doc_id": table["doc_id"], "version": table["version"], "windows": place | marks}).filter(pa.array(marks > 0))
+    return pa.table([*(table[c] for c in _KEY), pa.array(place | marks)], names=_PLACE).filter(pa.array(marks > 0))
 
 
 def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,10 +190,9 @@ def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             spelled = [data[a:b] for a, b in zip(words.bounds[at].tolist(), (words.bounds[at + WINDOW] - 1).tolist())]
             row = texts.first + text[at]
             place = (batch["windows"].to_numpy()[row] >> _BITS) + at - words.of_text[text[at]]
-            others = [batch[c].take(pa.array(row)) for c in ("unknown", *_DOCUMENT)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(spelled, pa.binary()).cast(pa.string()), *others, pa.array(place << _BITS | 1)],
-                names=["words", "unknown", *_DOCUMENT, "windows"])
+                [pa.array(spelled, pa.binary()).cast(pa.string()), *(batch[c].take(pa.array(row)) for c in _KEY),
+                 pa.array(place << _BITS | 1)], names=["words", *_PLACE])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,14 +202,14 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         list_row = np.repeat(np.arange(len(sizes)), sizes)
         entry, place = _windows(flags)
         row = list_row[entry]
-        complete = ~batch["may_repeat"].to_numpy(zero_copy_only=False)
+        unrepeated = batch["unrepeated"].to_numpy(zero_copy_only=False)
         for texts in chunks(batch["text"]):
             words = _Spelled(texts)
             n = len(words.starts)
             text = np.repeat(np.arange(texts.size), np.diff(words.of_text))
             repeated = np.zeros(n + 1, dtype=np.int64)
             if n >= WINDOW:
-                whole = (text[:n - WINDOW + 1] == text[WINDOW - 1:]) & ~complete[texts.first + text[:n - WINDOW + 1]]
+                whole = (text[:n - WINDOW + 1] == text[WINDOW - 1:]) & ~unrepeated[texts.first + text[:n - WINDOW + 1]]
                 mine = (row >= texts.first) & (row < texts.first + texts.size)
                 whole[words.of_text[row[mine] - texts.first] + place[mine]] = False
                 at = np.flatnonzero(whole)
@@ -224,7 +230,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def without_repeated_passages(documents: DataFrame) -> DataFrame:
     """Every document without the words that also stand earlier in a passage of ``WINDOW`` words.
 
-    Reads ``doc_id`` and ``text`` and returns for every row ``doc_id``,
+    Reads ``doc_id``, a whole number, and ``text``, and returns for every row ``doc_id``,
     ``n_words``, ``n_removed`` and ``kept_text``, the words that stay, joined by
     single spaces.  Earlier means in a smaller doc_id (null comes last), or
     further up in the same text; two different texts with one doc_id have a
@@ -232,42 +238,43 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
     that repeat both doc_id and text are one document and get equal results.  A
     null or empty text has no words, and a text shorter than a window stays whole.
     """
-    id_type = documents.schema["doc_id"].dataType.simpleString()
-    texts = documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")) \
-        .withColumn("version", F.xxhash64("text"))
-    document = f"doc_id {id_type}, version long"
-    same = lambda a, b: a["doc_id"].eqNullSafe(b["doc_id"]) & (a["version"] == b["version"])
-    by_document = lambda found: found.groupBy(*_DOCUMENT).agg(F.collect_list("windows").alias("first"))
-
-    unique = by_document(
-        texts.mapInArrow(_prefixes, f"gram long, {document}, windows long")
-        .groupBy("gram").agg(F.count("*").alias("n"), *[F.min(c).alias(c) for c in (*_DOCUMENT, "windows")]).where("n = 1"))
+    texts = documents.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    # The key of a document has no nulls and sorts like its doc_id.
+    texts = texts.select("doc_id", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"),
+                         F.xxhash64("text", F.isnull("doc_id")).alias("version"), "text")
+    place = "doc long, version long, windows long"
+    by_document = lambda found: found.groupBy(*_KEY).agg(F.collect_list("windows").alias("first"))
+
+    of_one_text = (F.min("version") == F.max("version")) & (F.min("windows") == F.max("windows"))
+    prefixes = stored(
+        texts.mapInArrow(_prefixes, f"gram long, {place}").groupBy("gram")
+        .agg(of_one_text.alias("alone"), F.count("*").alias("n"), *[F.min(c).alias(c) for c in _PLACE])
+        .where(F.col("alone") | (F.col("n") > HEAVY)).drop("n"),
+        "prefixes")
+    heavy = stored(prefixes.where("NOT alone").select("gram"), "heavy-prefixes")
+    originals = (texts.groupBy(F.unhex(F.sha2("text", 256)).alias("digest")).agg(F.min(F.struct(*_KEY)).alias("key"))
+                 .select("key.*", F.lit(False).alias("is_copy")))
     marked = stored(
-        texts.join(unique, same(texts, unique), "left").select(texts["doc_id"], texts["version"], "text", "first")
-        .mapInArrow(_open, f"{document}, text string, first array<long>, may_repeat boolean"),
+        texts.join(by_document(prefixes.where("alone")), _KEY, "left").join(originals, _KEY, "left")
+        .select("doc_id", *_KEY, "text", F.coalesce("is_copy", F.lit(True)).alias("is_copy"), "first")
+        .mapInArrow(_count_doubtful, "doc_id long, doc long, version long, text string, is_copy boolean, "
+                                     "first array<long>, doubtful long"),
         "marked-texts")
 
-    place = ["unknown", *_DOCUMENT, "windows"]
-    earliest = F.min(F.struct(*place)).alias("place")
-    stretches = stored(
-        marked.where("may_repeat").mapInArrow(_spell, f"gram long, words string, {document}, windows long")
-        .withColumn("unknown", F.col("doc_id").isNull())
-        .groupBy("gram", "words").agg(earliest).select("gram", "words", "place.*"),
-        "repeated-prefixes")
-    heavy = stretches.groupBy("gram").count().where(F.col("count") > HEAVY).select("gram")
-    groups = math.ceil(stretches.count() / GROUP_SIZE) or 1
-    flags = f"{document}, windows long"
-    found = by_document(
-        stretches.join(heavy, "gram", "left_anti")
-        .groupBy(F.pmod(F.xxhash64("gram"), F.lit(groups)).alias("group")).applyInArrow(_subtrees, flags)
-        .unionByName(
-            stretches.join(heavy, "gram", "left_semi").select("words", *place)
-            .mapInArrow(_single_windows, f"words string, unknown boolean, {flags}")
-            .groupBy("words").agg(earliest).select(*[F.col(f"place.{c}") for c in (*_DOCUMENT, "windows")])))
-
-    doubtful = marked.where("may_repeat").withColumnRenamed("first", "unique")
-    judged = doubtful.join(found, same(doubtful, found), "left").select(
-        doubtful["doc_id"], "text", "may_repeat",
-        F.concat(*[F.coalesce(c, F.array().cast("array<long>")) for c in ("unique", "first")]).alias("first"))
-    return (marked.where("NOT may_repeat").select("doc_id", "text", "may_repeat", "first").unionByName(judged)
-            .mapInArrow(_cut, f"doc_id {id_type}, n_words long, n_removed long, kept_text string"))
+    open_texts = marked.where("doubtful > 0")
+    groups = math.ceil((open_texts.agg(F.sum("doubtful")).first()[0] or 1) / GROUP_WINDOWS)
+    stretches = open_texts.mapInArrow(_spell, f"gram long, words string, {place}")
+    found = (stretches.join(heavy, "gram", "left_anti")
+             .groupBy(F.pmod(F.xxhash64("gram"), F.lit(groups)).alias("group")).applyInArrow(_subtrees, place))
+    if not heavy.isEmpty():
+        found = found.unionByName(
+            stretches.join(heavy, "gram", "left_semi").mapInArrow(_single_windows, f"words string, {place}")
+            .groupBy("words").agg(F.min(F.struct(*_PLACE)).alias("place")).select("place.*"))
+
+    nothing = F.array().cast("array<long>")
+    judged = open_texts.withColumnRenamed("first", "alone").join(by_document(found), _KEY, "left").withColumn(
+        "first", F.concat(F.coalesce("alone", nothing), F.coalesce("first", nothing)))
+    columns = ["doc_id", "text", "first", (~F.col("is_copy") & (F.col("doubtful") == 0)).alias("unrepeated")]
+    return (marked.where("doubtful = 0").select(columns).unionByName(judged.select(columns))
+            .mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept_text string"))
