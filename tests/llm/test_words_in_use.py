@@ -10,7 +10,7 @@ def over(base, sql):
     return sql.replace("FROM documents", f"FROM read_parquet('{base}/documents.parquet')")
 
 
-@pytest.mark.parametrize("sizes", [(32_000_000, 1024), (100_000, 3)])
+@pytest.mark.parametrize("sizes", [(8_000_000, 1024), (100_000, 3)])
 def test_collocations_match_sql(spark, sf001, odd, monkeypatch, sizes):
     monkeypatch.setattr(collocations, "BUCKET_BYTES", sizes[0])
     monkeypatch.setattr(collocations, "FAN_OUT", sizes[1])

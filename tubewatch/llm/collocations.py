@@ -35,7 +35,7 @@ LEAST_FOUND = 10
 HELD_PERCENT = 50
 
 #: Bytes of text whose phrases one bucket receives.
-BUCKET_BYTES = 32_000_000
+BUCKET_BYTES = 8_000_000
 #: Most lists that one task writes per language and step.
 FAN_OUT = 1024
 
