@@ -57,6 +57,23 @@ def test_scorers_take_odd_rows_and_no_labels(spark):
         assert job(documents.limit(0), labels).count() == 0
 
 
+@pytest.mark.parametrize("job, label, score", [(apply_rules, "quality", "probability"), (quality_scores, "quality", "score")])
+def test_scores_do_not_depend_on_neighbours(spark, sf001, job, label, score):
+    labels = spark.read.parquet(f"{sf001}/labels.parquet")
+    real = spark.read.parquet(f"{sf001}/documents.parquet")
+    some = [(r["doc_id"], r["text"]) for r in real.limit(300).collect()] + [(-1, "other word"), (-2, "word"), (-3, "word")]
+    training = real.join(labels, "doc_id").select("doc_id", "text").collect()
+    results = []
+    for order in (some, some[::-1], some[::7]):
+        # Labelled texts come first in each table, so that every run learns the same model.
+        rows = [(r["doc_id"], r["text"]) for r in training] + [(10**9 + i, t) for i, t in order]
+        table = spark.createDataFrame(rows, "doc_id BIGINT, text STRING").coalesce(1)
+        found = job(table, labels).where(f"doc_id > {9 * 10**8}").collect()
+        results.append({r["doc_id"]: r[score] for r in found})
+    for other in results[1:]:
+        assert all(value == pytest.approx(results[0][doc], abs=1e-6) for doc, value in other.items())
+
+
 def test_disguised_words_are_restored(spark, sf001):
     model = language_model(letter_counts(spark.read.parquet(f"{sf001}/documents.parquet")))
     # Made-up disguises.

@@ -66,6 +66,8 @@ def _features(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     begin, finish, _ = texts.words()
     words = texts.hashes(begin, finish)
     again = np.append(False, words[1:] == words[:-1]) if len(words) else np.zeros(0, bool)
+    opening = np.searchsorted(begin, texts.bounds[:-1])
+    again[opening[opening < len(again)]] = False  # the word before is another text's
     a, b = np.searchsorted(begin, starts), np.searchsorted(begin, ends)
     number = np.maximum(1, b - a)
     repeated = upto(again)

@@ -36,6 +36,14 @@ class Model(NamedTuple):
     constant: float
 
 
+def _all_but(n: int, *places: np.ndarray) -> np.ndarray:
+    """Numbers below n except those at the given places."""
+    stays = np.ones(n, dtype=bool)
+    for at in places:
+        stays[at[(at >= 0) & (at < n)]] = False
+    return np.flatnonzero(stays)
+
+
 def _grams(texts: Texts, starts: np.ndarray, words: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """Per kind of n-gram: where each begins, and its bucket."""
     data = texts.data.astype(np.uint32)
@@ -43,8 +51,12 @@ def _grams(texts: Texts, starts: np.ndarray, words: np.ndarray) -> list[tuple[np
     shift = np.uint64(64 - BUCKET_BITS)
     bucket = lambda h: ((h * _GOLDEN) >> shift).astype(np.int64)
     pairs = words[:-1] * np.uint64(3) + words[1:]
-    return [(np.arange(len(four)), ((four * np.uint32(0x9E3779B1)) >> np.uint32(32 - BUCKET_BITS)).astype(np.int64)),
-            (starts, bucket(words)), (starts[:-1], bucket(pairs))]
+    # No n-gram reaches from one text into the next.
+    ends = texts.bounds[1:-1]
+    letters = _all_but(len(four), *(ends - k for k in (1, 2, 3)))
+    within = _all_but(len(pairs), np.searchsorted(starts, ends) - 1)
+    return [(letters, ((four[letters] * np.uint32(0x9E3779B1)) >> np.uint32(32 - BUCKET_BITS)).astype(np.int64)),
+            (starts, bucket(words)), (starts[within], bucket(pairs[within]))]
 
 
 def _margins(texts: Texts, starts: np.ndarray, words: np.ndarray, weights: np.ndarray) -> np.ndarray:
