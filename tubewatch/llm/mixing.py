@@ -186,7 +186,7 @@ class Mix:
 
     def spans(self) -> DataFrame:
         """Per row: the word ranges the mix takes, by pass over the source."""
-        return (self.pieces.join(self.slots.select("source_no", "block", "pass"), ["source_no", "block"])
+        return (self.pieces.join(self.slots.select("source_no", "block", "pass").hint("merge"), ["source_no", "block"])
                 .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("pass", "from_word", "to_word"))).alias("spans")))
 
 
@@ -207,7 +207,9 @@ def mixed_documents(documents: DataFrame, seed: int = 7) -> DataFrame:
     """The mix as documents: each row's taken words, once for every pass.
 
     A row taken whole keeps its text unchanged.  Words of neighbouring blocks
-    stay together; a gap between taken blocks becomes a line break.
+    stay together; a gap between taken blocks becomes a line break.  Null and
+    empty texts have no words to take and don't appear; repeated rows are rows
+    of their own; an empty table gives an empty mix.
     """
     columns = documents.columns
     rows = stored(documents.withColumns({
@@ -246,4 +248,4 @@ def mixed_documents(documents: DataFrame, seed: int = 7) -> DataFrame:
             yield taken.set_column(text_at, "text", pa.array(out, taken.schema.field("text").type))
 
     return rows.join(spans, rows["_mix_row"] == spans["row"]).select(
-        *(rows[c] for c in columns), spans["spans"]).mapInArrow(cut, documents.schema)
+        *(rows[c] for c in columns), spans["spans"].alias("_mix_spans")).mapInArrow(cut, documents.schema)

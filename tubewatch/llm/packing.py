@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -160,3 +161,43 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_
 def packed_documents(documents: DataFrame, tokenizer_dir: str, with_ids: bool = False) -> DataFrame:
     """Tokenize documents and place every piece in a sequence."""
     return pack(token_pieces(documents, tokenizer_dir, with_ids=with_ids))
+
+
+def packed_tokens(documents: DataFrame, tokenizer_dir: str) -> DataFrame:
+    """Like :func:`packed_documents`, with each piece's ids and the number of its row.
+
+    ``row`` tells rows of one ``doc_id`` apart.  A null or empty text is the
+    closing id alone, and an empty table gives an empty result.  Ids take more
+    room than texts, so only lengths take part in packing; the places then meet
+    the texts again, which are tokenized anew.
+    """
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    texts = documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    key = [F.xxhash64("doc_id", "text").alias("k1"), F.xxhash64("text", "doc_id").alias("k2")]
+    named = texts.select(F.struct("doc_id", *key, F.monotonically_increasing_id().alias("row")).alias("doc_id"), "text")
+    columns = ["piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    places = (pack(token_pieces(named, tokenizer_dir)).select("doc_id.*", *columns)
+              .groupBy("k1", "k2", "row").agg(F.collect_list(F.struct(*columns)).alias("places")))
+    # Equal rows share one text.
+    once = texts.select("doc_id", "text", *key).groupBy("k1", "k2").agg(
+        F.first("doc_id").alias("doc_id"), F.first("text").alias("text"))
+
+    def attach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = encoder(tokenizer_dir).encode
+        for batch in batches:
+            sizes = pc.list_value_length(batch["places"]).to_numpy()
+            place = pa.RecordBatch.from_struct_array(pc.list_flatten(batch["places"]))
+            start, length = place["start"].to_numpy(), place["length"].to_numpy()
+            at = np.append(0, np.cumsum(sizes))
+            for row, tokens in enumerate(encode(batch["text"])):
+                tokens = np.append(tokens, np.uint32(END_OF_TEXT)).astype(np.int32)
+                mine = range(at[row], at[row + 1])
+                ids = pa.array([tokens[start[i]:start[i] + length[i]] for i in mine], pa.list_(pa.int32()))
+                same = lambda c: batch[c].take(pa.array([row] * len(mine), pa.int64()))
+                yield pa.RecordBatch.from_arrays(
+                    [same("doc_id"), same("row"), *place.slice(at[row], len(mine)).columns, ids],
+                    names=["doc_id", "row", *columns, "ids"])
+
+    schema = "piece int, start long, length long, ids_crc32 long, sequence_id long, offset long, ids array<int>"
+    return (once.join(places.hint("merge"), ["k1", "k2"]).select("doc_id", "text", "row", "places")
+            .mapInArrow(attach, f"doc_id {id_type}, row long, {schema}"))
