@@ -15,7 +15,7 @@ from tubewatch.llm.exact_dedup import without_exact_duplicates
 from tubewatch.llm.jaccard_join import one_of_each_group
 from tubewatch.llm.line_quality import good_documents
 from tubewatch.llm.mixing import mixed_documents
-from tubewatch.llm.packing import packed_documents
+from tubewatch.llm.packing import packed_tokens
 from tubewatch.llm.stored import stored
 
 
@@ -40,8 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of fixed length."""
-    return packed_documents(docs, os.environ["TOKENIZER_DIR"])
+    """Place every document's tokens in sequences of fixed length; returns the ids and their places."""
+    return packed_tokens(docs, os.environ["TOKENIZER_DIR"])
 
 
 STAGES = [
