@@ -67,7 +67,8 @@ def test_numbers_and_dates_end_where_the_field_ends(spark):
 def test_a_body_is_one_json_value(spark):
     # Made-up bodies, damaged on purpose.
     bodies = {'{"items":[]}': True, '{"a":1,"a":2}': True, '{"items":[]} xyz': False, '{"items":[]}}': False,
-              '{"items":[]}{"items":[]}': False, '{"items":[]},{"items":[]}': False, '{"items":[': False, "": False}
+              '{"items":[]}{"items":[]}': False, '{"items":[]},{"items":[]}': False, '{"items":[': False, "": False,
+              "{'items':[]}": False, "{\"items\":['a']}": False, '{"items":["it\'s"]}': True}
     frame = with_validity(spark.createDataFrame([(b,) for b in [*bodies, None]], "body STRING"))
     assert {r["body"]: r["valid"] for r in frame.collect()} == bodies | {None: False}
 

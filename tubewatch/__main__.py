@@ -3,9 +3,11 @@
     python -m tubewatch list
     python -m tubewatch run channel_summary hdfs:///tracking --show 20
     python -m tubewatch run video_growth hdfs:///tracking --output hdfs:///reports/video_growth
+    python -m tubewatch track hdfs:///landing/responses hdfs:///landing/files hdfs:///watchlist.parquet hdfs:///tracker
 
 ``base`` is the folder holding the tracking tables.  Jobs that write
-intermediate tables use ``spark.checkpoint.dir`` of the session.
+intermediate tables use ``spark.checkpoint.dir`` of the session.  ``track`` keeps
+running: it publishes what lands, and keeps the history and summary up to date.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ import sys
 
 from tubewatch.plans import crawl_jobs, history_reports, stream_jobs, topic_jobs
 from tubewatch.session import build_session
+from tubewatch.sources.topic import Topic
+from tubewatch.streaming.tracker import Tracker
 
 
 def jobs() -> dict:
@@ -42,7 +46,21 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("base")
     run.add_argument("--output", help="write the result as Parquet to this folder")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    track = sub.add_parser("track", help="follow landed responses and snapshot files")
+    track.add_argument("responses", help="folder of landed API responses (Parquet)")
+    track.add_argument("files", help="folder of snapshot files")
+    track.add_argument("watchlist", help="table of channel names (Parquet)")
+    track.add_argument("root", help="folder for all the tracker keeps")
+    track.add_argument("--kafka", help="bootstrap servers; without them the topic is a folder under root")
+    track.add_argument("--pause", type=float, default=10, help="seconds between rounds")
+    track.add_argument("--rounds", type=int, help="stop after so many rounds")
     args = parser.parse_args(argv)
+    if args.command == "track":
+        spark = build_session()
+        topic = Topic.kafka(args.kafka) if args.kafka else Topic.files(f"{args.root}/topic")
+        Tracker(spark, args.responses, spark.read.parquet(args.watchlist), args.files, topic, args.root) \
+            .run(args.pause, args.rounds)
+        return 0
     table = jobs()
     if args.command == "list":
         for name in sorted(table):

@@ -285,7 +285,7 @@ def crawl_snapshots(api: DataFrame, watchlist: DataFrame) -> DataFrame:
         F.min(F.struct("request_no", "pos", "title", "published_date", "views", "likes", "comments"))
         .alias("_d"))
     joined = listed.join(details, ["crawl_id", "video_id"])
-    w = Window.partitionBy("crawl_id", "channel_id").orderBy("_d.request_no", "_d.pos")
+    w = Window.partitionBy("crawl_id", "channel_id").orderBy("_d.request_no", "_d.pos", "video_id")
     stamp = crawl_stamp(api).select("crawl_id", "crawl_ms")
     return joined.join(stamp, "crawl_id").select(
         "crawl_id", "channel_id", "video_id",

@@ -69,7 +69,7 @@ def index_shifts(history: DataFrame) -> DataFrame:
     out = pts.withColumn("old_index", F.lag("new_index").over(w))
     return out.where(F.col("old_index").isNotNull() & (F.col("old_index") != F.col("new_index"))) \
         .select("video_id", "timestamp", "old_index", "new_index",
-                (F.col("new_index") - F.col("old_index")).cast("int").alias("shift"))
+                F.expr("try_subtract(new_index, old_index)").alias("shift"))
 
 
 def milestone_crossings(history: DataFrame, thresholds=MILESTONES) -> DataFrame:

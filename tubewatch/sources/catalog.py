@@ -7,10 +7,13 @@ see either the old or the new version, never a partial write.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tubewatch.sources.tables import path_exists
+
 
 def _quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
@@ -50,21 +53,67 @@ def publish_version(spark: SparkSession, df: DataFrame, name: str, version_path:
     register_table(spark, name, version_path, partitioned=bool(partition_by))
 
 
+class Record:
+    """A numbered series of short texts in a shared folder, one small file each.
+
+    It outlives sessions and catalogs.  Readers find an entry whole or not at
+    all.  Of several entries with one number, the last one written counts.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+        self.path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self.files = self.path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def latest(self, below: int | None = None) -> tuple[int, str] | None:
+        """The entry with the greatest number, or the greatest one under ``below``."""
+        if not path_exists(self.spark, self.folder):
+            return None
+        names = [f.getPath().getName() for f in self.files.listStatus(self.path(self.folder))]
+        names = [n for n in names if n[0].isdigit() and (below is None or int(n[:12]) < below)]
+        if not names:
+            return None
+        text = self.spark.read.text(f"{self.folder}/{max(names)}", wholetext=True).first()[0]
+        return int(max(names)[:12]), text
+
+    def write(self, number: int, text: str) -> None:
+        name = f"{number:012d}-{time.time_ns():020d}"
+        draft = self.path(f"{self.folder}/_{name}")
+        out = self.files.create(draft)
+        out.write(text.encode("utf-8"))
+        out.close()
+        if not self.files.rename(draft, self.path(f"{self.folder}/{name}")):
+            raise OSError(f"could not record {name} in {self.folder}")
+
+
 class Versions:
     """Versions of one derived table, each attempt to write one in a folder of its own.
 
-    A batch that runs again never writes where the table is read from.  The
-    version before the current one stays for readers that are still at it;
-    older ones written by this object are removed.
+    Which version is current, and which batch wrote it, is recorded beside the
+    versions, so a new session goes on from there whatever its catalog knows.  A
+    batch that runs again starts from the version before it and never writes
+    where the table is read from.  That version stays for readers that are still
+    at it; older ones written by this object are removed.
     """
 
     def __init__(self, spark: SparkSession, name: str, root: str):
         self.spark, self.name, self.root = spark, name, root
         self.written: list[str] = []
+        self.record = Record(spark, f"{root}/versions")
+        current = self.record.latest()
+        if current:
+            register_table(spark, name, f"{root}/{current[1]}")
+
+    def before(self, batch_id: int) -> DataFrame | None:
+        """The table as the batch before this one left it, if any did."""
+        found = self.record.latest(below=batch_id)
+        return self.spark.read.parquet(f"{self.root}/{found[1]}") if found else None
 
     def publish(self, df: DataFrame, batch_id: int) -> None:
-        path = f"{self.root}/v{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        version = f"v{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/{version}"
         publish_version(self.spark, df, self.name, path)
+        self.record.write(batch_id, version)
         self.written.append(path)
         while len(self.written) > 2:
             old = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.written.pop(0))

@@ -26,7 +26,7 @@ def with_validity(responses: DataFrame) -> DataFrame:
     value makes the array malformed or longer.
     """
     wrapped = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), "array<string>",
-                          {"allowNonNumericNumbers": "false"})
+                          {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"})
     return responses.withColumn("valid", F.coalesce(F.size(wrapped) == 1, F.lit(False)))
 
 

@@ -55,6 +55,7 @@ def start_summary_refresh(spark: SparkSession, history: DataFrame, table: str, r
 
     A second table, ``<table>_rows``, holds the distinct rows at each channel's
     newest time.  A batch is folded into it, so the history isn't read again.
+    Both go on from ``root`` after a restart, even if the catalog was lost.
     """
     rows_table = f"{table}_rows"
     rows_versions = catalog.Versions(spark, rows_table, f"{root}/rows")
@@ -62,8 +63,9 @@ def start_summary_refresh(spark: SparkSession, history: DataFrame, table: str, r
 
     def each(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*schemas.HISTORY_COLUMNS)
-        if spark.catalog.tableExists(rows_table):
-            rows = rows.unionByName(spark.table(rows_table).select(*schemas.HISTORY_COLUMNS))
+        before = rows_versions.before(batch_id)
+        if before is not None:
+            rows = rows.unionByName(before.select(*schemas.HISTORY_COLUMNS))
         rows_versions.publish(newest_snapshot(rows), batch_id)
         versions.publish(channel_summary(spark.table(rows_table)).select(*SUMMARY_COLUMNS), batch_id)
 
@@ -78,8 +80,7 @@ def start_video_state_upsert(spark: SparkSession, history: DataFrame, table: str
     versions = catalog.Versions(spark, table, root)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        current = spark.table(table) if spark.catalog.tableExists(table) else None
-        versions.publish(merge_video_state(current, batch), batch_id)
+        versions.publish(merge_video_state(versions.before(batch_id), batch), batch_id)
 
     writer = history.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
