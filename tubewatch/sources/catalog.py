@@ -99,7 +99,7 @@ class Versions:
     def __init__(self, spark: SparkSession, name: str, root: str):
         self.spark, self.name, self.root = spark, name, root
         self.written: list[str] = []
-        self.record = Record(spark, f"{root}/versions")
+        self.record = Record(spark, f"{root}-versions")
         current = self.record.latest()
         if current:
             register_table(spark, name, f"{root}/{current[1]}")
