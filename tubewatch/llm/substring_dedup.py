@@ -29,6 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tubewatch.llm.mixing import word_count
 from tubewatch.llm.shards import CodedWords, runs_of
 from tubewatch.llm.stored import stored
 from tubewatch.llm.words import Texts, chunks, word_shingles
@@ -118,25 +119,6 @@ def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(_coded(at - words.of_text[text], windows))], names=["gram", *_PLACE])
 
 
-def _count_doubtful(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count each document's windows that may stand elsewhere too.
-
-    Without any, its list isn't needed further.  A copy's windows all do, so
-    none of them is in doubt.
-    """
-    for batch in batches:
-        sizes, flags = _listed(batch["first"])
-        entry, _ = _windows(flags)
-        known = np.bincount(np.repeat(np.arange(len(sizes)), sizes)[entry], minlength=batch.num_rows)
-        total = np.concatenate([np.diff(t.words()[2]) for t in chunks(batch["text"])] or [known]) - WINDOW + 1
-        is_copy = batch["is_copy"].to_numpy(zero_copy_only=False)
-        doubtful = np.where(is_copy, 0, np.maximum(total - known, 0))
-        first = pc.if_else(pa.array(doubtful > 0), batch["first"], pa.scalar(None, batch["first"].type))
-        yield pa.RecordBatch.from_arrays(
-            [*(batch[c] for c in ("doc_id", *_KEY, "text", "is_copy")), first, pa.array(doubtful)],
-            names=["doc_id", *_KEY, "text", "is_copy", "first", "doubtful"])
-
-
 def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The stretches whose prefix is found elsewhere too, as text."""
     for batch in batches:
@@ -253,13 +235,17 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
         .where(F.col("alone") | (F.col("n") > HEAVY)).drop("n"),
         "prefixes")
     heavy = stored(prefixes.where("NOT alone").select("gram"), "heavy-prefixes")
+    marks = F.bit_count(F.col("windows").bitwiseAND(2**_BITS - 1))
+    alone = prefixes.where("alone").groupBy(*_KEY).agg(F.collect_list("windows").alias("first"), F.sum(marks).alias("known"))
     originals = (texts.groupBy(F.unhex(F.sha2("text", 256)).alias("digest")).agg(F.min(F.struct(*_KEY)).alias("key"))
                  .select("key.*", F.lit(False).alias("is_copy")))
+    # A copy's windows all stand elsewhere, so none of them is in doubt.
     marked = stored(
-        texts.join(by_document(prefixes.where("alone")), _KEY, "left").join(originals, _KEY, "left")
-        .select("doc_id", *_KEY, "text", F.coalesce("is_copy", F.lit(True)).alias("is_copy"), "first")
-        .mapInArrow(_count_doubtful, "doc_id long, doc long, version long, text string, is_copy boolean, "
-                                     "first array<long>, doubtful long"),
+        texts.join(alone, _KEY, "left").join(originals, _KEY, "left")
+        .withColumn("is_copy", F.coalesce("is_copy", F.lit(True)))
+        .withColumn("doubtful", F.when(F.col("is_copy"), 0).otherwise(
+            F.greatest(F.lit(0), word_count("text") - (WINDOW - 1) - F.coalesce("known", F.lit(0)))))
+        .select("doc_id", *_KEY, "text", "is_copy", "doubtful", F.when(F.col("doubtful") > 0, F.col("first")).alias("first")),
         "marked-texts")
 
     open_texts = marked.where("doubtful > 0")
