@@ -9,6 +9,7 @@ order is data (``request_no`` and the item position), never row order.
 from __future__ import annotations
 
 import sys
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -109,14 +110,30 @@ def video_stats(api: DataFrame) -> DataFrame:
         digits_to_long(F.col("item.statistics.commentCount")).alias("comments"))
 
 
+def response_items(api: DataFrame) -> DataFrame:
+    """Every item of every valid response, whatever its endpoint, with its id, title and views.
+
+    Playlist items have neither title nor views.  An id listed twice gives two rows.
+    """
+    title, views = F.col("item.snippet.title"), digits_to_long(F.col("item.statistics.viewCount"))
+    none = F.lit(None)
+    kinds = {"channels": (F.col("item.id"), title, views),
+             "playlistItems": (F.col("item.contentDetails.videoId"), none.cast("string"), none.cast("long")),
+             "videos": (F.col("item.id"), title, views)}
+    return reduce(DataFrame.unionByName, [
+        rs.items(api, endpoint).select(
+            "crawl_id", F.lit(endpoint).alias("endpoint"), "playlist_id", "request_no", "fetched_at", "pos",
+            item_id.alias("item_id"), name.alias("title"), count.alias("views"))
+        for endpoint, (item_id, name, count) in kinds.items()])
+
+
 def playlist_completeness(api: DataFrame) -> DataFrame:
     """Per crawl and playlist: whether the landed pages form one complete token chain."""
-    pages = rs.distinct_responses(api, "playlistItems").withColumn(
-        "_next", F.when(F.col("valid"), F.get_json_object("body", "$.nextPageToken")))
+    pages = rs.playlist_responses(api)
     per_request = pages.groupBy("crawl_id", "playlist_id", "request_no").agg(
         F.count_distinct("body").alias("_bodies"),
         F.min("page_token").alias("page_token"),
-        F.max("_next").alias("_next"),
+        F.max("next_token").alias("_next"),
         F.bool_and("valid").alias("_valid"))
     w = Window.partitionBy("crawl_id", "playlist_id").orderBy("request_no")
     prev_next = F.lag("_next").over(w)
@@ -262,10 +279,9 @@ def playlist_page_chain(api: DataFrame) -> DataFrame:
     The walk is sequential within one playlist of one crawl, a group of a few
     pages, so it runs per group in pandas while Spark spreads the groups.
     """
-    pages = rs.distinct_responses(api, "playlistItems").groupBy(
-        "crawl_id", "playlist_id", "request_no", "body").agg(
-        F.min("page_token").alias("page_token"), F.bool_and("valid").alias("valid"))
-    pages = pages.withColumn("next_token", F.when(F.col("valid"), F.get_json_object("body", "$.nextPageToken")))
+    pages = rs.playlist_responses(api).groupBy("crawl_id", "playlist_id", "request_no", "body").agg(
+        F.min("page_token").alias("page_token"), F.bool_and("valid").alias("valid"),
+        F.max("next_token").alias("next_token"))
     return pages.groupBy("crawl_id", "playlist_id").applyInPandas(_walk_pages, _CHAIN_SCHEMA)
 
 

@@ -87,12 +87,13 @@ def reported_vs_tracked_views(spark: SparkSession, base: str) -> DataFrame:
 def build_snapshots(spark: SparkSession, base: str, out: str) -> DataFrame:
     """Rebuild snapshots from responses and land them under ``out``.
 
-    Writes ``out/rows`` (the snapshot rows, computed once), ``out/snapshots``
-    (CSV per crawl and channel, from those rows), ``out/quarantine``
-    (responses whose body is not valid JSON) and ``out/incomplete`` (crawls of
-    watched channels whose playlist pages did not chain); returns the rows.
+    Writes ``out/responses`` (decoded once for all that follows), ``out/rows``
+    (the snapshot rows, computed once), ``out/snapshots`` (CSV per crawl and
+    channel, from those rows), ``out/quarantine`` (responses whose body is not
+    valid JSON) and ``out/incomplete`` (crawls of watched channels whose
+    playlist pages did not chain); returns the rows.
     """
-    api, wl = api_responses(spark, base), watchlist(spark, base)
+    api, wl = rs.decode_into(api_responses(spark, base), f"{out}/responses"), watchlist(spark, base)
     crawl.crawl_snapshots(api, wl).write.parquet(f"{out}/rows")
     snapshots = spark.read.parquet(f"{out}/rows")
     rs.bad_bodies(api).write.parquet(f"{out}/quarantine")
@@ -124,7 +125,10 @@ def publish_snapshots(spark: SparkSession, api: DataFrame, names: DataFrame, top
     what is returned are the same rows, computed once.  Given the Kafka
     topic's partition count, each snapshot goes to a single partition.
     """
-    outbox = f"{run_folder(spark, 'outbox')}/messages"
+    out = run_folder(spark, "outbox")
+    outbox = f"{out}/messages"
+    if not rs.is_decoded(api):
+        api = rs.decode_into(api, f"{out}/responses")
     snapshot_messages(crawl.crawl_snapshots(api, names)).write.parquet(outbox)
     msgs = spark.read.parquet(outbox)
     ordered = msgs.repartition("crawl_id", "channel_id").sortWithinPartitions("crawl_id", "channel_id", "index")
