@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 
 from tubewatch.operators import crawl
 from tubewatch.plans.crawl_jobs import snapshot_messages
-from tubewatch.schemas import API_RESPONSES
 from tubewatch.sources import snapshot_files as sf
 from tubewatch.sources import topic as topic_io
+from tubewatch.sources.responses import read_decoded
 from tubewatch.sources.tables import path_exists
 from tubewatch.streaming import ingest
 from tubewatch.streaming.pipeline import PipelineLayout, start_pipeline
 from tubewatch.streaming.publish import data_lines, relative_path
 from tubewatch.streaming.refresh import SUMMARY_COLUMNS
+from tubewatch.streaming.responses import start_response_store
 
 # A crawl or file version without any line to send has one row without a value.
 OUTBOX = "crawl_id BIGINT, channel_id STRING, path STRING, modified_at TIMESTAMP, line_no INT, value STRING"
@@ -67,7 +68,11 @@ class Tracker:
         """Put the snapshots of crawls that aren't in the outbox yet into it."""
         if not path_exists(self.spark, self.responses):
             return
-        landed = self.spark.read.schema(API_RESPONSES).parquet(self.responses)
+        stored = f"{self.root}/responses"
+        ingest.drain([start_response_store(self.spark, self.responses, stored, f"{self.root}/decoding", True)])
+        if not path_exists(self.spark, stored):
+            return
+        landed = read_decoded(self.spark, stored)
         new = landed.select("crawl_id").distinct().join(self._published("crawl_id"), "crawl_id", "left_anti").checkpoint()
         if new.isEmpty():
             return
