@@ -12,14 +12,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tubewatch.operators import quality
+from tubewatch.operators import quality, spans
 from tubewatch.operators.quality import dedupe_history as distinct_rows
 from tubewatch.plans.history_reports import BACKFILL_MISSING_VIDEO_IDS_SQL, NEWEST_SNAPSHOT_CTE
 from tubewatch.schemas import HISTORY_COLUMNS
 from tubewatch.session import run_folder
 from tubewatch.sources import catalog
 from tubewatch.sources.tables import history, table_path
-from tubewatch.streaming import changelog, refresh, state
+from tubewatch.streaming import changelog, daily, refresh, state
 from tubewatch.streaming.ingest import drain
 
 DEFAULT_SQL = "SELECT index, title FROM videos"
@@ -89,6 +89,23 @@ def crawls_per_hour(spark: SparkSession, base: str) -> DataFrame:
                                    ["window_end", "snapshots", "rows"])
 
 
+def rolling_week_statistics(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct videos and view percentiles of each channel's rolling week, from stored daily summaries."""
+    root = run_folder(spark, "week-summaries")
+    stream = refresh.history_stream(spark, table_path(base, "video_history"))
+    drain([daily.start_week_summaries(spark, stream, root, f"{root}/checkpoint", available_now=True)])
+    return spans.rolling_statistics(daily.week_summaries(spark, root).summaries.rows())
+
+
+def fastest_rise_live(spark: SparkSession, base: str) -> DataFrame:
+    """When each video gained views fastest, kept right as crawls arrive in any order."""
+    root = run_folder(spark, "fastest-rises")
+    table = _table_name("fastest_rises")
+    stream = refresh.history_stream(spark, table_path(base, "video_history"))
+    drain([daily.start_fastest_rises(spark, stream, table, root, f"{root}/checkpoint", available_now=True)])
+    return spark.table(table)
+
+
 def compact_history(spark: SparkSession, source: DataFrame, table: str, version_path: str) -> None:
     """Rewrite a history without repeated rows, partitioned by crawl_date, and swap it in.
 
@@ -141,6 +158,19 @@ SELECT * REPLACE (CAST(timezone('UTC', timestamp) AS DATE) AS crawl_date) FROM (
 WHERE k = 1
 """
 
+FASTEST_RISE_LIVE_SQL = """
+WITH r AS (SELECT video_id, views, CASE WHEN epoch_us(timestamp) >= 0 AND epoch_us(timestamp) < 2678400000000
+                                        THEN to_timestamp(epoch_us(timestamp) / 1000.0) ELSE timestamp END AS t
+           FROM video_history WHERE video_id IS NOT NULL AND timestamp IS NOT NULL AND views IS NOT NULL),
+p AS (SELECT video_id, t, max(views) AS v FROM r GROUP BY ALL),
+s AS (SELECT video_id, lag(t) OVER w AS from_time, t AS to_time, v - lag(v) OVER w AS gained
+      FROM p WINDOW w AS (PARTITION BY video_id ORDER BY t))
+SELECT *, gained / ((epoch_us(to_time) - epoch_us(from_time)) / 3600000000.0) AS views_per_hour
+FROM s WHERE from_time IS NOT NULL
+QUALIFY row_number() OVER (
+    PARTITION BY video_id ORDER BY gained::DOUBLE / (epoch_us(to_time) - epoch_us(from_time)) DESC, from_time) = 1
+"""
+
 REFRESH_CHANNEL_SUMMARY_SQL = NEWEST_SNAPSHOT_CTE + """
 SELECT channel_id, max(timestamp) AS snapshot_time, count(*) AS videos,
        sum(views)::BIGINT AS total_views, sum(likes)::BIGINT AS total_likes,
