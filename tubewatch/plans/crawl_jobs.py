@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tubewatch.functions import wire
-from tubewatch.operators import crawl
+from tubewatch.operators import crawl, performance
+from tubewatch.plans.history_reports import SAME_AGE_PERFORMANCE_SQL
 from tubewatch.session import run_folder
 from tubewatch.sources import responses as rs
 from tubewatch.sources import topic as topic_io
@@ -84,6 +85,12 @@ def reported_vs_tracked_views(spark: SparkSession, base: str) -> DataFrame:
     return crawl.reported_vs_tracked_views(api_responses(spark, base), history(spark, base))
 
 
+def publish_time_performance(spark: SparkSession, base: str) -> DataFrame:
+    """On which weekday and at which hour published videos do better than others of their age."""
+    videos = crawl.video_stats(api_responses(spark, base))
+    return performance.publish_time_performance(videos, history(spark, base))
+
+
 def build_snapshots(spark: SparkSession, base: str, out: str) -> DataFrame:
     """Rebuild snapshots from responses and land them under ``out``.
 
@@ -348,3 +355,13 @@ SELECT o.channel_id, o.crawl_id, o.fetched_at, o.reported_views, s.snapshot_time
        CASE WHEN o.reported_views > 0 THEN s.tracked_views::DOUBLE / o.reported_views END AS tracked_share
 FROM obs o ASOF LEFT JOIN snaps s ON o.channel_id = s.channel_id AND o.fetched_at >= s.snapshot_time
 """
+
+PUBLISH_TIME_PERFORMANCE_SQL = r"""
+WITH v AS (""" + VIDEO_STATS_SQL + r"""),
+d AS (SELECT video_id, min(CASE WHEN regexp_full_match(published_at, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ')
+                               THEN try_strptime(published_at, '%Y-%m-%dT%H:%M:%SZ') END) AS tm FROM v GROUP BY 1),
+a AS (""" + SAME_AGE_PERFORMANCE_SQL + """),
+s AS (SELECT video_id, avg(ratio) AS score FROM a WHERE peers >= 2 AND ratio IS NOT NULL GROUP BY 1)
+SELECT isodow(tm)::INT AS weekday, hour(tm)::INT AS hour, count(*) AS videos, median(score) AS typical_score
+FROM d JOIN s USING (video_id) WHERE tm IS NOT NULL GROUP BY 1, 2
+"""

@@ -195,6 +195,11 @@ def same_age_performance(spark: SparkSession, base: str) -> DataFrame:
     return performance.same_age_performance(history(spark, base))
 
 
+def title_change_effect(spark: SparkSession, base: str) -> DataFrame:
+    """Whether new titles made videos gain views faster than their channel's other videos."""
+    return performance.title_change_effect(history(spark, base))
+
+
 def title_word_performance(spark: SparkSession, base: str) -> DataFrame:
     """Title words with the views their videos get against the channel's mean."""
     return performance.title_word_performance(history(spark, base))
@@ -602,6 +607,26 @@ SELECT p.*, t.peers, t.typical_views, CASE WHEN typical_views <> 0 THEN views /
 FROM p JOIN t USING (channel_id, age_days)
 """
 
+TITLE_CHANGE_EFFECT_SQL = """
+WITH p AS (SELECT channel_id, video_id, timestamp AS tm, max(views) AS v FROM video_history
+           WHERE channel_id IS NOT NULL AND video_id IS NOT NULL AND timestamp IS NOT NULL AND views IS NOT NULL GROUP BY ALL),
+c AS (SELECT p.* FROM p JOIN (""" + TITLE_CHANGES_SQL + """) t ON p.video_id = t.video_id AND tm = timestamp
+      QUALIFY row_number() OVER (PARTITION BY p.video_id, tm ORDER BY channel_id DESC) = 1),
+s AS (SELECT c.channel_id, c.video_id, c.tm AS t, c.v, min(p.tm) AS a, max(p.tm) AS b, arg_min(p.v, p.tm) AS va, arg_max(p.v, p.tm) AS vb
+      FROM c JOIN p ON p.channel_id = c.channel_id AND p.video_id = c.video_id
+                   AND abs(epoch_us(p.tm) - epoch_us(c.tm)) <= 604800000000
+      GROUP BY ALL HAVING min(p.tm) < c.tm AND max(p.tm) > c.tm),
+o AS (SELECT s.video_id, s.t, count(*) AS n, sum(y.v - x.v) AS before, sum(z.v - y.v) AS after
+      FROM s JOIN p x ON x.channel_id = s.channel_id AND x.tm = s.a AND x.video_id <> s.video_id
+             JOIN p y ON y.channel_id = s.channel_id AND y.tm = s.t AND y.video_id = x.video_id
+             JOIN p z ON z.channel_id = s.channel_id AND z.tm = s.b AND z.video_id = x.video_id GROUP BY ALL)
+SELECT s.video_id, s.t AS timestamp, channel_id, v - va AS gained_before, vb - v AS gained_after, coalesce(n, 0) AS peers,
+       before::BIGINT AS peers_before, after::BIGINT AS peers_after,
+       CASE WHEN v > va AND before > 0 AND after > 0
+            THEN ((vb - v)::DOUBLE / (v - va)) / (after::DOUBLE / before::DOUBLE) END AS effect
+FROM s LEFT JOIN o ON o.video_id = s.video_id AND o.t = s.t
+"""
+
 TITLE_WORD_PERFORMANCE_SQL = NEWEST_SNAPSHOT_CTE + r"""
 , c AS (SELECT channel_id, avg(views) AS mean_views FROM s GROUP BY 1),
 t AS (SELECT channel_id, CASE WHEN mean_views <> 0 THEN views / mean_views END AS lift,
