@@ -12,10 +12,12 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.oracle import check_against_sql
+from tubewatch.llm import components as components_module
 from tubewatch.llm import jaccard_join, mixing, packing, queries
 from tubewatch.llm.components import components
 from tubewatch.llm.exact_dedup import exact_duplicates, without_exact_duplicates
 from tubewatch.llm.line_dedup import repeated_chunks, without_lines
+from tubewatch.llm.stored import stored
 from tubewatch.llm.tokens import encoder
 
 SCHEMA = "doc_id BIGINT, text STRING, source STRING, row INT, size INT"
@@ -104,10 +106,14 @@ def test_similar_groups_of_an_empty_table(empty):
     assert jaccard_join.jaccard_components(empty).count() == 0
 
 
-def test_components_of_chains_and_stars(spark):
+@pytest.mark.parametrize("few", [0, components_module.FEW_EDGES])
+def test_components_of_chains_and_stars(spark, monkeypatch, few):
+    tables = []
+    monkeypatch.setattr(components_module, "stored", lambda frame, purpose: tables.append(purpose) or stored(frame, purpose))
     edges = [(i, i + 1) for i in range(60)] + [(100, 100 + i) for i in range(40)] + [(7, 7), (5, 4)]
-    got = {r["node"]: r["component"] for r in components(spark.createDataFrame(edges, "a BIGINT, b BIGINT")).collect()}
+    got = {r["node"]: r["component"] for r in components(spark.createDataFrame(edges, "a BIGINT, b BIGINT"), few).collect()}
     assert len({got[i] for i in range(61)}) == 1 and len({got[i] for i in range(100, 140)}) == 1 and got[0] != got[100]
+    assert few == 0 or tables == ["edges", "merges"]  # a few edges take no rounds
 
 
 def test_ids_equal_the_tokenizer(rows):

@@ -57,14 +57,23 @@ def shingle_sets(texts: pa.Array, width: int = WIDTH) -> Iterator[np.ndarray]:
     for part in chunks(texts):
         starts, ends, of_text = part.words()
         words = part.hashes(starts, ends, LOWER_ASCII)
-        for i in range(part.size):
-            yield np.unique(word_shingles(words[of_text[i]:of_text[i + 1]], width))
+        every = word_shingles(words, width)  # those that run on into the next text are left out
+        for a, b in zip(of_text[:-1].tolist(), of_text[1:].tolist()):
+            found = np.sort(every[a:b - width + 1] if b - a >= width else word_shingles(words[a:b], width))
+            new = np.ones(len(found), dtype=bool)
+            np.not_equal(found[1:], found[:-1], out=new[1:])
+            yield found[new]
+
+
+#: A number for each place in a set; longer sets compute their own.
+_PLACES = mix(np.arange(1, 4097, dtype=_U64))
 
 
 def _set_key(shingles: np.ndarray) -> int:
     """One signed 64-bit number for a set; sets of one number count as equal."""
-    places = mix(np.arange(1, len(shingles) + 1, dtype=_U64))
-    return int(mix(np.array([np.bitwise_xor.reduce(mix(shingles ^ places)) ^ _U64(len(shingles))])).view(np.int64)[0])
+    n = len(shingles)
+    places = _PLACES[:n] if n <= len(_PLACES) else mix(np.arange(1, n + 1, dtype=_U64))
+    return int((np.bitwise_xor.reduce(mix(shingles ^ places)) ^ _U64(n)).view(np.int64))
 
 
 def _short(shingles: np.ndarray) -> bytes:
@@ -325,25 +334,17 @@ def _link_cell(percent: int):
         two = table["low"][0].as_py() != table["high"][0].as_py()
         root = np.arange(len(keys))
         links = np.zeros(len(keys), dtype=np.int64)
-
-        def top(i: int) -> int:
-            while root[i] != i:
-                root[i] = root[root[i]]
-                i = int(root[i])
-            return i
-
         for i, others in linked([_long(s) for s in table["shingles"].to_pylist()], percent):
             if two:
                 others = others[side[others] != side[i]]
             if smaller[i]:  # two of the smaller class meet in a cell of their own
                 others = others[smaller[others] == 0]
             links[i] = copies[others].sum()
-            for j in others[others < i].tolist():
-                a, b = top(i), top(j)
-                root[max(a, b)] = min(a, b)
+            if (root[others] != root[i]).any():  # most links lie within what is connected already
+                joined = np.unique(np.append(root[others], root[i]))
+                root[np.isin(root, joined)] = joined[0]
         some = np.flatnonzero(links)
-        return pa.table([pa.array(keys[some]), pa.array(keys[[top(int(i)) for i in some]] if len(some) else keys[:0]),
-                         pa.array(links[some])], schema=schema)
+        return pa.table([pa.array(keys[some]), pa.array(keys[root[some]]), pa.array(links[some])], schema=schema)
 
     return link
 

@@ -20,7 +20,9 @@ from tubewatch.llm.words import Texts, chunks
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MOST_WORDS = 1_000_000
+#: Bounds on what a Python worker holds: distinct words kept, and bytes of text encoded at once.
+MOST_WORDS = 400_000
+PART_BYTES = 250_000
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -69,7 +71,7 @@ class Encoder:
 
     def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text of an Arrow column, in order; null is empty."""
-        for texts in chunks(column):
+        for texts in chunks(column, PART_BYTES):
             starts = _part_starts(texts)
             if not len(starts):
                 yield from (self.ids[:0] for _ in range(texts.size))
