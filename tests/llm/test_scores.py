@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tubewatch.llm import queries
 from tubewatch.llm.line_quality import quality_scores
@@ -74,6 +75,19 @@ def test_scores_do_not_depend_on_neighbours(spark, sf001, job, label, score):
         assert all(value == pytest.approx(results[0][doc], abs=1e-6) for doc, value in other.items())
 
 
+def test_toxicity_is_learned_from_all_labelled_texts(spark):
+    # Made-up texts; one insult is found in the last tenth of them alone, by the hash of their number.
+    words = [a + b + "n" for a in "bdfgklmp" for b in ("ala", "ebe", "imi", "oro", "udu")]
+    insults = {0: "calm", 1: "vorpish", 2: "grimbly"}
+    ids = [r[0] for r in spark.range(8000).orderBy(F.xxhash64("id")).collect()]
+    kind = {i: (1 + (at >= 7200)) * (i % 2) for at, i in enumerate(ids)}
+    rows = [(i, " ".join([words[i % 40], insults[k], words[i // 40 % 40], words[i // 1600]])) for i, k in kind.items()]
+    new = [(9000 + k, f"one {word} day") for k, word in insults.items()]
+    scores = toxicity_scores(spark.createDataFrame(rows + new, "doc_id BIGINT, text STRING"),
+                             spark.createDataFrame([(i, int(k > 0)) for i, k in kind.items()], "doc_id BIGINT, toxic INT"))
+    assert {r["doc_id"]: r["predicted"] for r in scores.where("doc_id >= 9000").collect()} == {9000: 0, 9001: 1, 9002: 1}
+
+
 def test_disguised_words_are_restored(spark, sf001):
     model = language_model(letter_counts(spark.read.parquet(f"{sf001}/documents.parquet")))
     # Made-up disguises.

@@ -22,17 +22,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tubewatch.llm.learning import held_out, labelled_texts, logistic, sigmoid
+from tubewatch.llm.learning import held_out, known_labels, logistic, sigmoid
+from tubewatch.llm.stored import stored
 from tubewatch.llm.words import LOWER_ASCII, Texts, chunks
 
 TOXIC_AT = 0.5
 #: Words speak for a label only if they are found before so many different words.
 LEAST_CONTEXTS = 5
+#: A word or beginning is known from this share of all words on, so at most 500,000 words are.
+LEAST_SHARE = 2e-6
 BEGINNINGS = (6, 5, 4)
-#: The sample has as many toxic texts as others; a corpus has about one in five at most.
+#: Toxic texts weigh as much as all others in training; a corpus has about one in five at most.
 PRIOR_ODDS = 0.2
 #: A text's evidence counts words this many times likelier in toxic texts.
 STRONG = math.log(8)
+#: Evidence up to this isn't looked at.
+SPEAKS = 1.0
 
 #: What a sign may stand for, and the cost of each such reading.
 LOOKALIKES = {
@@ -98,14 +103,19 @@ def language_model(counts: np.ndarray) -> np.ndarray:
     return np.log((counts + 5 * pair[None]) / (counts.sum(axis=2, keepdims=True) + 5))
 
 
-def known_words(texts: pa.Array) -> dict[str, float]:
-    """Log probability of every word that some texts repeat, in lower case."""
+def known_words(texts: pa.Array, times: np.ndarray | None = None) -> dict[str, float]:
+    """Log probability of every word that some texts repeat, in lower case.
+
+    A text counts as often as ``times`` says, or once.
+    """
     count: Counter[str] = Counter()
+    times = np.ones(len(texts)) if times is None else times
     for part in chunks(texts):
-        begin, end, _ = part.runs(_LETTER_BYTE[part.data])
-        _, first, n = np.unique(part.hashes(begin, end, LOWER_ASCII), return_index=True, return_counts=True)
-        for a, b, times in zip(begin[first].tolist(), end[first].tolist(), n.tolist()):
-            count[part.data[a:b].tobytes().decode("utf-8").lower()] += times
+        begin, end, of_text = part.runs(_LETTER_BYTE[part.data])
+        _, first, word = np.unique(part.hashes(begin, end, LOWER_ASCII), return_index=True, return_inverse=True)
+        n = np.bincount(word, np.repeat(times[part.first:part.first + part.size], np.diff(of_text)), len(first))
+        for a, b, some in zip(begin[first].tolist(), end[first].tolist(), n.tolist()):
+            count[part.data[a:b].tobytes().decode("utf-8").lower()] += some
     total = max(1, count.total())
     return {word: math.log(n / total) for word, n in count.items() if n >= LEAST_CONTEXTS}
 
@@ -254,10 +264,10 @@ def _word_keys(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _measures(texts: pa.Array, restorer: Restorer, keys: np.ndarray, odds: np.ndarray) -> np.ndarray:
-    """Per text: its strongest evidence, and how many words speak strongly for toxicity."""
+    """Per text: its strongest evidence, and how many words speak strongly for toxicity (a logarithm), to two places."""
     bits = np.uint64(64 - 20)
     slot = np.zeros(2**20, dtype=bool)
-    slot[(keys[odds > 1] >> bits).astype(np.int64)] = True
+    slot[(keys[odds > SPEAKS] >> bits).astype(np.int64)] = True
     out = []
     for column in (texts, pa.array([words for part in chunks(texts) for words in restorer(part)], pa.string())):
         rows = []
@@ -276,42 +286,144 @@ def _measures(texts: pa.Array, restorer: Restorer, keys: np.ndarray, odds: np.nd
             np.maximum.at(most, owner, strength)
             rows.append(np.column_stack([most, np.bincount(owner, strength > STRONG, minlength=part.size)]))
         out.append(np.concatenate(rows) if rows else np.zeros((0, 2)))
-    return np.column_stack([np.maximum(out[0][:, 0], out[1][:, 0]), np.log1p(out[0][:, 1] + out[1][:, 1])])
+    return np.column_stack([np.maximum(out[0][:, 0], out[1][:, 0]), np.log1p(out[0][:, 1] + out[1][:, 1])]).round(2)
 
 
-def train(texts: pa.Array, label: np.ndarray, restorer: Restorer) -> Evidence:
-    """Log odds of words from half of the texts, and their weight from the other half."""
-    half = np.arange(len(label)) % 2 == 0
-    if not len(label) or len(np.unique(label[half])) < 2:
-        return Evidence(np.zeros(0, np.uint64), np.zeros(0), np.zeros(3))
+def labelled_once(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every labelled text outside the held-out fold: ``text``, ``toxic``, and which ``half`` it is in.
 
-    def odds_of(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        # A word counts once with each word after it, so copies of a text add nothing.
-        pairs, first = [], 0
-        for part in chunks(texts.take(pa.array(np.flatnonzero(rows)))):
-            found, of_text = _word_keys(part)
-            owner = np.repeat(np.arange(part.size) + first, np.diff(of_text))
-            after = np.roll(found[:, 0], -1)
-            for column in found.T:
-                order = np.lexsort((after, column))
-                key, context, text = column[order], after[order], owner[order]
-                new = np.append(True, (key[1:] != key[:-1]) | (context[1:] != context[:-1]))[:len(key)]
-                pairs.append((key[new], label[rows][text[new]]))
-            first += part.size
-        keys, toxic = (np.concatenate(c) for c in zip(*pairs))
-        keys, at = np.unique(keys, return_inverse=True)
-        count, bad = np.bincount(at), np.bincount(at, toxic)
-        sides = [max(1, (label[rows] == s).sum()) for s in (0, 1)]
-        value = np.log((bad + 0.1) / sides[1]) - np.log((count - bad + 1) / sides[0])
-        useful = count >= LEAST_CONTEXTS
-        return keys[useful], value[useful]
-
-    keys, odds = odds_of(half)
-    other = texts.take(pa.array(np.flatnonzero(~half)))
-    weights = logistic(_measures(other, restorer, keys, odds), label[~half])
+    Copies of a text count as one, which is toxic if most of them are.
+    """
+    texts = documents.where(F.col("text").isNotNull() & ~held_out()).select("doc_id", F.col("text").cast("string"))
+    same = F.xxhash64("text").alias("same")
+    one = texts.select("doc_id", same).join(known_labels(labels, "toxic"), "doc_id").groupBy("same").agg(
+        F.min("doc_id").alias("doc_id"), (F.avg("label") > 0.5).cast("long").alias("toxic"))
+    # There are as many labels as texts, so they are never broadcast.
+    return stored(texts.select("*", same).join(one.hint("merge"), ["doc_id", "same"]).select(
+        "text", "toxic", F.pmod("same", F.lit(2)).alias("half")), "labelled-texts")
+
+
+def word_counts(texts: DataFrame) -> DataFrame:
+    """How often clean and toxic texts hold each run of letters: ``word``, ``clean`` and ``toxic``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            toxic = batch.column(1).to_numpy()
+            for part in chunks(batch.column(0)):
+                begin, end, of_text = part.runs(_LETTER_BYTE[part.data])
+                _, first, word = np.unique(part.hashes(begin, end, LOWER_ASCII), return_index=True, return_inverse=True)
+                bad = np.bincount(word, np.repeat(toxic[part.first:part.first + part.size], np.diff(of_text)), len(first))
+                begin, size = begin[first], end[first] - begin[first]
+                bounds = np.append(0, np.cumsum(size))
+                letters = LOWER_ASCII[part.data[np.arange(bounds[-1]) + np.repeat(begin - bounds[:-1], size)]]
+                words = pa.StringArray.from_buffers(len(first), pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(letters))
+                n = np.bincount(word, minlength=len(first))
+                yield pa.RecordBatch.from_arrays([words, pa.array(n - bad.astype(np.int64)), pa.array(bad.astype(np.int64))],
+                                                 names=["word", "clean", "toxic"])
+
+    return (texts.select("text", "toxic").mapInArrow(count, "word string, clean long, toxic long")
+            .groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
+
+
+def key_counts(words: DataFrame) -> DataFrame:
+    """The counts of word_counts by hash of a word or beginning, ``key``."""
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch.column(0)):
+                for column in _word_keys(part)[0].T:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(column.copy().view(np.int64)),
+                         batch.column(1).slice(part.first, part.size), batch.column(2).slice(part.first, part.size)],
+                        names=["key", "clean", "toxic"])
+
+    return (words.mapInArrow(keys, "key long, clean long, toxic long")
+            .groupBy("key").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
+
+
+def context_counts(texts: DataFrame, some: np.ndarray) -> DataFrame:
+    """In how many contexts ``some`` keys stand, and how many of these are toxic, in thousandths.
+
+    A context is the word after, so near copies of a text add little.  One that
+    both kinds of texts hold counts in part.  ``half_n`` and ``half_toxic`` are
+    from the first half of the texts alone.
+    """
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch.column(0)):
+                found, of_text = _word_keys(part)
+                after = np.append(found[1:, 0], np.uint64(0))[:len(found)]
+                after[of_text[1:][np.diff(of_text) > 0] - 1] = 0
+                owner = np.repeat(np.arange(part.size) + part.first, np.diff(of_text))
+                row, column = np.nonzero(some[np.minimum(np.searchsorted(some, found), len(some) - 1)] == found)
+                of = pa.array(owner[row])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found[row, column].view(np.int64)), pa.array(after[row].view(np.int64)),
+                     batch.column(1).take(of), batch.column(2).take(of)], names=["key", "after", "toxic", "half"])
+
+    pairs = texts.select("text", "toxic", "half").mapInArrow(find, "key long, after long, toxic long, half long")
+    part = lambda toxic: F.round(1000 * F.avg(toxic)).cast("long")
+    contexts = pairs.groupBy("key", "after").agg(
+        part(F.col("toxic")).alias("all"), part(F.when(F.col("half") == 0, F.col("toxic"))).alias("first"))
+    return contexts.groupBy("key").agg(F.count("all").alias("n"), F.sum("all").alias("toxic"), F.count("first").alias("half_n"),
+                                       F.coalesce(F.sum("first"), F.lit(0)).alias("half_toxic"))
+
+
+def train(texts: DataFrame, model: np.ndarray) -> tuple[dict[str, float], Evidence]:
+    """The known words, and the scorer, from all texts of labelled_once.
+
+    Only counts of words that are frequent enough to be known leave the
+    executors.  The odds of words from one half of the texts are weighed by the
+    labels of the other half; the scorer then takes the odds from all texts.
+    """
+    words = stored(word_counts(texts), "word-counts")
+    clean, toxic = (n or 0 for n in words.agg(F.sum("clean"), F.sum("toxic")).first())
+    if not clean or not toxic:
+        return {}, Evidence(np.zeros(0, np.uint64), np.zeros(0), np.zeros(3))
+    # The side with more words counts less, so that both weigh the same.
+    of_clean, of_toxic = min(1.0, toxic / clean), min(1.0, clean / toxic)
+    weighed = F.col("clean") / of_toxic + F.col("toxic") / of_clean
+    known = (F.col("clean") + F.col("toxic") >= LEAST_CONTEXTS) & (weighed >= LEAST_SHARE * 2 * max(clean, toxic))
+    frequent = words.where(known).select("word", weighed.alias("n")).toArrow().sort_by("word")
+    lexicon = known_words(frequent["word"], frequent["n"].to_numpy())
+
+    def odds(n: np.ndarray, bad: np.ndarray) -> np.ndarray:
+        return np.log((bad * of_toxic + 0.1) / ((n - bad) * of_clean + 1)).round(2)
+
+    counts = key_counts(words).where(known).toArrow()
+    keys, good, bad = (counts[c].to_numpy() for c in ("key", "clean", "toxic"))
+    keys = keys.view(np.uint64)
+    speaks = odds(good + bad, bad) > SPEAKS
+    some = np.sort(keys[speaks])
+    if not len(some):
+        return lexicon, Evidence(np.zeros(0, np.uint64), np.zeros(0), np.zeros(3))
+    contexts = context_counts(texts, some).toArrow()
+
+    def evidence(n: str, bad: str) -> tuple[np.ndarray, np.ndarray]:
+        # Words that speak for nothing are known too: their beginnings aren't looked at.
+        of, bad_of = contexts[n].to_numpy(), contexts[bad].to_numpy() / 1000
+        useful = of >= LEAST_CONTEXTS
+        found = np.concatenate([keys[~speaks], contexts["key"].to_numpy().view(np.uint64)[useful]])
+        value = np.concatenate([np.zeros((~speaks).sum()), odds(of, bad_of)[useful]])
+        order = np.argsort(found)
+        return found[order], value[order]
+
+    half = evidence("half_n", "half_toxic")
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        restorer = Restorer(model, lexicon)
+        for batch in batches:
+            strongest, many = _measures(batch.column(0), restorer, *half).T
+            yield pa.RecordBatch.from_arrays([pa.array(strongest), pa.array(many), batch.column(1)], names=["strongest", "many", "toxic"])
+
+    measured = (texts.where("half = 1").select("text", "toxic").mapInArrow(measure, "strongest double, many double, toxic long")
+                .groupBy("strongest", "many", "toxic").agg(F.count("*").alias("n")).toArrow()  # few, as measures are rounded
+                .sort_by([(c, "ascending") for c in ("strongest", "many", "toxic")]))
+    strongest, many, label, n = (measured[c].to_numpy() for c in measured.column_names)
+    weights = logistic(np.column_stack([strongest, many]), label, times=n)
     weights[-1] += math.log(PRIOR_ODDS)
-    keys, odds = odds_of(np.ones(len(label), dtype=bool))
-    return Evidence(keys, odds, weights)
+    return lexicon, Evidence(*evidence("n", "toxic"), weights)
 
 
 def score(texts: pa.Array, restorer: Restorer, evidence: Evidence) -> np.ndarray:
@@ -322,16 +434,13 @@ def score(texts: pa.Array, restorer: Restorer, evidence: Evidence) -> np.ndarray
 def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Score each document: ``doc_id``, ``held_out``, ``score`` and ``predicted``.
 
-    The language model counts all documents; the scorer comes from a bounded
-    sample of labelled texts outside the held-out fold.  Null and empty texts
+    The language model counts all documents; the scorer comes from all labelled
+    texts outside the held-out fold.  Null and empty texts
     get the score of a text without evidence, repeated rows each their own row.
     Without labels of both kinds every score is 0.5.
     """
     model = language_model(letter_counts(documents))
-    sample = labelled_texts(documents, labels, "toxic")
-    texts = sample["text"].combine_chunks()
-    words = known_words(texts)
-    evidence = train(texts, sample["label"].to_numpy(), Restorer(model, words))
+    words, evidence = train(labelled_once(documents, labels), model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer = Restorer(model, words)
