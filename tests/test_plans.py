@@ -46,3 +46,12 @@ def test_top_k_limits_each_partition_before_the_shuffle(spark, sf001):
 def test_reports_stay_in_the_jvm(spark, sf001, name):
     text = plan_text(getattr(hr, name)(spark, sf001))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_rows_are_dealt_out_before_they_are_grouped(spark, sf001):
+    tree = plan_text(hr.title_change_effect(spark, sf001)).split("\n\n")[0].splitlines()
+    scans = [at for at, line in enumerate(tree) if "Scan parquet" in line]
+    assert scans
+    for at in scans:
+        above = "\n".join(tree[:at])
+        assert "Aggregate" not in above[above.rindex("Exchange"):]

@@ -80,11 +80,14 @@ def title_change_effect(history: DataFrame, days: int = 7) -> DataFrame:
     times, so the channel's gains are summed once for all of them, and each
     video's own gains are taken off again.
     """
-    known = history.dropna(subset=["video_id", "channel_id", "timestamp", "views"])
-    points = known.groupBy("channel_id", "video_id", F.col("timestamp").alias("at")).agg(F.max("views").alias("views"))
-    at_change = points.groupBy("video_id", F.col("at").alias("timestamp")).agg(F.max(F.struct("channel_id", "views")).alias("_c"))
-    changes = title_changes(history).select("video_id", "timestamp").join(at_change, ["video_id", "timestamp"]).select(
-        "video_id", "timestamp", "_c.channel_id", F.col("_c.views").alias("now"))
+    # Dealt out by video first, as a scan's own rows hardly repeat and would only fill its memory.
+    known = history.dropna(subset=["video_id", "channel_id", "timestamp", "views"]) \
+        .select("channel_id", "video_id", F.col("timestamp").alias("at"), "views").repartition("video_id")
+    points = known.groupBy("channel_id", "video_id", "at").agg(F.max("views").alias("views"))
+    changes = title_changes(history).select("video_id", "timestamp") \
+        .join(points.withColumnRenamed("at", "timestamp"), ["video_id", "timestamp"]) \
+        .groupBy("video_id", "timestamp").agg(F.max(F.struct("channel_id", "views")).alias("_c")).select(
+            "video_id", "timestamp", "_c.channel_id", F.col("_c.views").alias("now"))
     near = F.abs(F.unix_micros("at") - F.unix_micros("timestamp")) <= days * tc.MICROS_PER_DAY
     point = F.struct("at", "views")
     spans = changes.join(points, ["channel_id", "video_id"]).where(near) \

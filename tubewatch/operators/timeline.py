@@ -53,8 +53,12 @@ def counter_regressions(history: DataFrame) -> DataFrame:
 
 
 def title_changes(history: DataFrame) -> DataFrame:
-    """Each crawl where a video's title differs exactly from the previous crawl's."""
-    pts = _keyed(history).where(F.col("title").isNotNull()) \
+    """Each crawl where a video's title differs exactly from the previous crawl's.
+
+    Rows are dealt out by video first, so that one sort of a bounded part serves
+    both steps; scans don't sort all they read.
+    """
+    pts = _keyed(history).where(F.col("title").isNotNull()).select("video_id", "timestamp", "title").repartition("video_id") \
         .groupBy("video_id", "timestamp").agg(F.max("title").alias("new_title"))
     w = Window.partitionBy("video_id").orderBy("timestamp")
     out = pts.withColumn("old_title", F.lag("new_title").over(w))
