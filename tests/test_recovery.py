@@ -10,7 +10,7 @@ from tubewatch.operators import recovery
 from tubewatch.plans import crawl_jobs as cj
 from tubewatch.plans import history_reports as hr
 from tubewatch.plans import topic_jobs as tj
-from tubewatch.sources.tables import snapshot_files, topic_messages
+from tubewatch.sources.tables import history, snapshot_files, topic_messages
 
 DAY = 86_400_000_000
 
@@ -75,3 +75,15 @@ def test_titles_and_publish_times_match_sql(spark, sf001, odd):
     for base in (sf001, odd):
         check_against_sql(hr.title_change_effect(spark, base), base, hr.TITLE_CHANGE_EFFECT_SQL, "title changes")
         check_against_sql(cj.publish_time_performance(spark, base), base, cj.PUBLISH_TIME_PERFORMANCE_SQL, "publish times")
+
+
+def test_sources_are_read_once(spark, odd, scratch_dir):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = history(spark, odd).limit(500).withColumn("source", F.lit("topic"))
+    recovery.rebuild(spark.createDataFrame(rows.rdd.map(counted), rows.schema), scratch_dir)
+    assert read.value == 500
