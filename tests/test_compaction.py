@@ -50,3 +50,16 @@ def test_large_days_are_split(spark, sf001, scratch_dir, monkeypatch):
         assert r["rows"] == before[r["crawl_date"]]["rows"]
         assert r["files"] <= -(-before[r["crawl_date"]]["bytes"] // 20_000)
     assert max(r["files"] for r in merged.files_by_day().collect()) > 1
+
+
+def test_days_are_dealt_evenly_to_tasks(spark, sf001, scratch_dir):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # the history is far too small for several tasks
+    spark.conf.set("spark.sql.shuffle.partitions", "15")
+    folder = f"{scratch_dir}/history"
+    history(spark, sf001).coalesce(1).write.partitionBy("crawl_date").parquet(folder)
+    merged = MergedHistory(spark, folder, f"{scratch_dir}/merged")
+    assert merged.merge()
+    task = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1)
+    rows = [r["count"] for r in spark.read.parquet(f"{scratch_dir}/merged/files").groupBy(task).count().collect()]
+    assert max(rows) < 2 * sum(rows) / 15

@@ -72,10 +72,11 @@ class MergedHistory:
         gained = self._read(self.history, new).select(F.col("crawl_date").alias("day")).distinct()
         sizes = (_by_day(rows).join(gained, F.col("crawl_date").eqNullSafe(F.col("day")), "left_semi")
                  .select(F.col("crawl_date").alias("day"), F.ceil(F.col("bytes") / FILE_BYTES).alias("parts")))
-        touched = rows.join(sizes, F.col("crawl_date").eqNullSafe(F.col("day")))
+        # One row a day goes to every task, so that no task has to read all rows of a day for the join.
+        touched = rows.join(F.broadcast(sizes), F.col("crawl_date").eqNullSafe(F.col("day")))
         run = f"{self.root}/files/run={uuid.uuid4().hex}"
         (touched.withColumn("part", F.pmod(F.xxhash64("video_id", "timestamp", "index"), "parts"))
-         .select(*HISTORY_COLUMNS, "part").repartition("crawl_date", "part").drop("part")
+         .select(*HISTORY_COLUMNS, "part").repartitionByRange("crawl_date", "part").drop("part")
          .write.partitionBy("crawl_date").parquet(run))
         written = self.spark.read.schema(HISTORY).parquet(run).inputFiles()
         days = {_folder(f) for f in written}
