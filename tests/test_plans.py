@@ -6,9 +6,10 @@ import io
 import pytest
 
 from tubewatch.functions import wire
+from tubewatch.operators.crawl import crawl_snapshots
 from tubewatch.plans import history_reports as hr
 from tubewatch.plans import stream_jobs as sj
-from tubewatch.sources.tables import topic_messages
+from tubewatch.sources.tables import api_responses, topic_messages, watchlist
 from pyspark.sql import functions as F
 
 
@@ -55,3 +56,11 @@ def test_rows_are_dealt_out_before_they_are_grouped(spark, sf001):
     for at in scans:
         above = "\n".join(tree[:at])
         assert "Aggregate" not in above[above.rindex("Exchange"):]
+
+
+def test_details_of_other_channels_are_left_out_before_grouping(spark, sf001):
+    snapshots = crawl_snapshots(api_responses(spark, sf001), watchlist(spark, sf001))
+    nodes = [line.lstrip(" :+-") for line in snapshots._jdf.queryExecution().optimizedPlan().toString().splitlines()]
+    grouping = next(i for i, node in enumerate(nodes) if node.startswith("Aggregate") and "min(struct(request_no" in node
+                    and "published_date" in node)
+    assert next(node for node in nodes[grouping + 1:] if not node.startswith("Project")).startswith("Join")

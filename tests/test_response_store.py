@@ -12,7 +12,7 @@ from tubewatch.schemas import API_RESPONSES
 from tubewatch.sources import responses as rs
 from tubewatch.sources.tables import api_responses, watchlist
 from tubewatch.streaming.ingest import drain
-from tubewatch.streaming.responses import start_response_store
+from tubewatch.streaming.responses import response_digest, start_response_store
 
 
 def store(spark, folder):
@@ -67,3 +67,13 @@ def test_made_up_bodies(spark, scratch_dir):
         stored = store(spark, scratch_dir)
     assert [tuple(r)[3:7] for r in crawl.response_items(stored).orderBy("pos").collect()] == [(1, None, 0, "a"), (1, None, 1, "a")]
     assert sorted(r["request_no"] for r in rs.bad_bodies(stored).collect()) == [0, 4, 5]
+
+
+def test_digest_hashes_bodies_as_they_are(spark):
+    # Bodies made up for the test; two of them differ only in a byte that is not valid text.
+    bodies = spark.sql("""SELECT * FROM VALUES (CAST(NULL AS STRING)), (''), ('null'), ('{"a": 1}'), ('{"a":1}'),
+                          (CAST(X'2280' AS STRING)), (CAST(X'2281' AS STRING)) AS t(body)""")
+    rows = bodies.selectExpr("1L crawl_id", "'videos' endpoint", "NULL playlist_id", "explode(array(1, NULL)) request_no",
+                             "NULL page_token", "TIMESTAMP '2024-03-01 00:00:00' fetched_at", "body")
+    twice = rows.unionAll(rows)
+    assert twice.select(response_digest()).distinct().count() == rows.count() == 14

@@ -15,6 +15,15 @@ from tubewatch.sources.tables import stream_path
 from tubewatch.streaming.state import row_identity
 
 
+def response_digest() -> F.Column:
+    """A digest that only equal responses share.
+
+    The body, nearly all of a response, is hashed as it is; only the other columns are written out as text.
+    """
+    others = [c for c in API_RESPONSES.fieldNames() if c != "body"]
+    return F.sha2(F.concat_ws("\n", row_identity(others), F.sha2("body", 256)), 256)
+
+
 def start_response_store(spark: SparkSession, landed: str, stored: str, checkpoint: str,
                          available_now: bool = False, interval: str = "2 seconds") -> StreamingQuery:
     """Decode responses that land in folder ``landed`` into folder ``stored``.
@@ -24,8 +33,7 @@ def start_response_store(spark: SparkSession, landed: str, stored: str, checkpoi
     shuffle partitions.  After a stop the stream goes on without loss or repeats.
     """
     rows = spark.readStream.schema(API_RESPONSES).parquet(stream_path(spark, landed))
-    digest = F.sha2(row_identity(API_RESPONSES.fieldNames()), 256)
-    new = rows.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
+    new = rows.withColumn("digest", response_digest()).dropDuplicates(["digest"]).drop("digest")
     writer = (rs.decode(new).writeStream.format("parquet").partitionBy("valid", "endpoint")
               .option("path", stored).option("checkpointLocation", checkpoint))
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)).start()
